@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reelframe.plans.sql_parts import CSV_CATALOG, CSV_RATINGS, TYPED_META, lenient_int_sql, valid_rating_sql
+from reelframe.plans.sql_parts import CSV_CATALOG, CSV_RATINGS, TYPED_META, isnan_sql, lenient_int_sql, valid_rating_sql
 
 DELIMITED_CATALOG_SQL = f"""
 SELECT CAST({lenient_int_sql('movie_id', 'INTEGER')} AS BIGINT) AS movieId,
@@ -55,7 +55,7 @@ DEDUPED_RATINGS_SQL = f"""
 WITH {CSV_CATALOG},
 latest AS (
   SELECT user_id AS userId, movie_id AS movieId,
-         arg_max({{'r': rating}}, (rated_at, rating IS NOT NULL, coalesce(isnan(rating), false), rating)).r AS rating
+         arg_max({{'r': rating}}, (rated_at, rating IS NOT NULL, coalesce({isnan_sql('rating')}, false), rating)).r AS rating
   FROM movie_ratings GROUP BY user_id, movie_id)
 SELECT userId, movieId, rating FROM latest
 WHERE movieId IN (SELECT movieId FROM csv_catalog) AND {valid_rating_sql('rating')}

@@ -31,8 +31,13 @@ def lenient_bool_sql(expr: str) -> str:
     )
 
 
+def isnan_sql(expr: str) -> str:
+    """NaN test by text form: DuckDB can fold isnan() to false from Parquet statistics."""
+    return f"(lower(CAST({expr} AS VARCHAR)) LIKE '%nan')"
+
+
 def valid_rating_sql(expr: str, lo: float = 1.0, hi: float = 5.0) -> str:
-    return f"coalesce(NOT isnan({expr}) AND {expr} BETWEEN {lo} AND {hi}, false)"
+    return f"coalesce(NOT {isnan_sql(expr)} AND {expr} BETWEEN {lo} AND {hi}, false)"
 
 
 TYPED_META = f"""typed_meta AS (
