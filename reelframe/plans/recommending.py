@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelframe.functions.parsing import is_finite
 from reelframe.operators import factors as M
 from reelframe.operators import sessions as S
 from reelframe.operators.cleanse import cleanse_csv_catalog, cleanse_csv_ratings
-from reelframe.plans.sessions import current_ratings
+from reelframe.plans.sessions import current_ratings, parsed_form, validated_requests
 from reelframe.sources.tables import read_table
 
 
@@ -95,3 +96,27 @@ def recommend_unrated(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
     return M.recommend_sessions(
         catalog, ratings, profiles(spark, data_dir), k, exclude=current_ratings(spark, data_dir)
     )
+
+
+def request_recommendations(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Top k for every served recommend request, from the session's ratings as of the request.
+
+    A session's rating of a movie at the request's time is its latest 'ok'
+    form value sent no later than the request; values outside 1 to 5 count
+    as withdrawn. One fit serves every request, and each request's vector is
+    folded in from the ratings in force when it was sent.
+    """
+    catalog, ratings = cleansed(spark, data_dir)
+    asks = (
+        validated_requests(spark, data_dir)
+        .where((F.col("route") == S.ROUTE_RECOMMEND) & (F.col("status") == "ok"))
+        .select(F.col("requestId").alias("askId"), "sessionId", F.col("sent_at").alias("at"))
+    )
+    r = F.col("rating")
+    versions = M.rating_versions(parsed_form(spark, data_dir).where(F.col("status") == "ok")).where(
+        is_finite(r) & (r >= 1.0) & (r <= 5.0)
+    )
+    recs = M.recommend_as_of(catalog, ratings, versions, asks, k)
+    return recs.join(asks.select("askId", "sessionId"), "askId").select(
+        F.col("askId").alias("requestId"), "sessionId", "rank", "movieId", "title", "year", "prediction"
+    )

@@ -167,3 +167,20 @@ RAW_COLUMNS = {
 }
 
 RAW_PROFILE_SQL = raw_profile_sql(RAW_COLUMNS)
+
+STREAMED_RATING_COUNTS_SQL = """
+SELECT movie_id AS movieId, count(*) AS n, max(rated_at) AS last_rated_at FROM movie_ratings GROUP BY movie_id
+"""
+
+DAILY_RATING_COUNTS_SQL = f"""
+SELECT CAST(rated_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n,
+       count(*) FILTER (WHERE {_VALID_B}) AS rated,
+       avg(rating) FILTER (WHERE {_VALID_B}) AS mean_rating
+FROM movie_ratings GROUP BY 1
+"""
+
+HOURLY_ROUTE_COUNTS_SQL = """
+SELECT date_trunc('hour', sent_at AT TIME ZONE 'UTC') AS hour_start, route,
+       count(*) AS requests, count(DISTINCT session_id) AS sessions
+FROM web_requests GROUP BY 1, 2
+"""

@@ -121,3 +121,20 @@ UNION ALL SELECT 'recommended', count(*) FROM ids WHERE session_id IN (
   WHERE r.route = '/recommend/'
     AND EXISTS (SELECT 1 FROM parse_form f WHERE f.status = 'ok' AND f.sessionId = r.session_id AND f.sent_at <= r.sent_at))
 """
+
+FORM_QUARANTINE_SQL = f"""
+WITH {PARSED_FORM}
+SELECT f.seq, f.session_id AS sessionId, f.field, f.entered,
+       CASE WHEN NOT starts_with(f.field, 'm_') OR f.entered IS NULL THEN 'not_rating'
+            WHEN p.status = 'rejected' THEN 'rejected'
+            WHEN NOT EXISTS (SELECT 1 FROM web_sessions w WHERE w.session_id = f.session_id) THEN 'unknown_session'
+       END AS reason
+FROM form_log f LEFT JOIN parse_form p ON p.seq = f.seq
+WHERE reason IS NOT NULL
+"""
+
+STREAMED_SHOWN_HISTORY_SQL = """
+SELECT session_id AS sessionId, list(movie_id ORDER BY seq) AS shown,
+       CAST(count(DISTINCT movie_id) AS BIGINT) AS distinct_shown
+FROM shown_log GROUP BY session_id
+"""
