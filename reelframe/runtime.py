@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,3 +40,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def default_parallelism(spark: SparkSession) -> int:
     """Shuffle parallelism the session is configured for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a result once to a fresh folder under the checkpoint root and read it back.
+
+    Used where a costly result feeds several branches of a plan: it is then
+    computed once, and the plan that reads it no longer carries its lineage,
+    so a lost executor does not recompute it either.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
