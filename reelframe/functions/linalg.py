@@ -2,7 +2,7 @@
 
 These are the only Python functions that run on executors. Each call handles
 a whole Arrow batch of rows with numpy; the per-row work is bounded (a 10x10
-solve, or scoring one block of at most a few thousand movies).
+solve, or one block of sessions scored against one block of movies).
 """
 
 from __future__ import annotations
@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCORED = T.ArrayType(
-    T.StructType([T.StructField("movieId", T.LongType()), T.StructField("prediction", T.DoubleType())])
+    T.StructType([
+        T.StructField("sessionId", T.StringType()),
+        T.StructField("movieId", T.LongType()),
+        T.StructField("prediction", T.DoubleType()),
+    ])
 )
 
 
@@ -32,22 +36,29 @@ def solve_regularised(gram: pd.Series, rhs: pd.Series, n: pd.Series, reg: pd.Ser
 
 @F.pandas_udf(SCORED)
 def top_scores(
-    vector: pd.Series, ids: pd.Series, flat: pd.Series, keep: pd.Series
+    session_ids: pd.Series, session_flat: pd.Series, keeps: pd.Series, movie_ids: pd.Series, movie_flat: pd.Series
 ) -> pd.Series:
-    """Score one block of movies for one user vector and keep its best ``keep``.
+    """Score one block of sessions against one block of movies; keep each session's best.
 
-    ``flat`` holds the block's movie vectors one after another. The best are
-    the highest dot products, ties by ascending movie id; NaN scores are
-    dropped.
+    Each row pairs a session block (ids, vectors one after another, and how
+    many to keep per session) with a movie block (ids, vectors). The block
+    pair is one matrix product. The best are the highest dot products, ties
+    by ascending movie id; NaN scores are dropped.
     """
     out = []
-    for x, movie_ids, vectors, k in zip(vector, ids, flat, keep):
-        x = np.asarray(x, dtype=np.float64)
-        movie_ids = np.asarray(movie_ids, dtype=np.int64)
-        y = np.asarray(vectors, dtype=np.float64).reshape(len(movie_ids), len(x))
-        scores = y @ x
-        ok = ~np.isnan(scores)
-        movie_ids, scores = movie_ids[ok], scores[ok]
-        order = np.lexsort((movie_ids, -scores))[: int(k)]
-        out.append([{"movieId": int(m), "prediction": float(s)} for m, s in zip(movie_ids[order], scores[order])])
+    for sessions, xs, keep, movies, ys in zip(session_ids, session_flat, keeps, movie_ids, movie_flat):
+        movies = np.asarray(movies, dtype=np.int64)
+        y = np.asarray(ys, dtype=np.float32).astype(np.float64).reshape(len(movies), -1)
+        x = np.asarray(xs, dtype=np.float64).reshape(len(sessions), y.shape[1])
+        scores = x @ y.T
+        rows = []
+        for session, row, k in zip(sessions, scores, keep):
+            ok = ~np.isnan(row)
+            ids, values = movies[ok], row[ok]
+            order = np.lexsort((ids, -values))[: int(k)]
+            rows.extend(
+                {"sessionId": session, "movieId": int(m), "prediction": float(v)}
+                for m, v in zip(ids[order], values[order])
+            )
+        out.append(rows)
     return pd.Series(out)

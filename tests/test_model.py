@@ -78,14 +78,15 @@ def test_fold_in_recommends_the_planted_taste(spark, planted):
     assert {r.movieId for r in got} == set(range(0, 40, 2))
 
 
-def test_blocked_scoring_equals_brute_force(spark):
+@pytest.mark.parametrize("session_block_size", [512, 3])
+def test_blocked_scoring_equals_brute_force(spark, session_block_size):
     # made-up vectors: 7 sessions against 300 candidates in blocks of 16
     rng = np.random.default_rng(3)
     items = [(int(m), [float(v) for v in rng.normal(size=4)]) for m in range(300)]
     sessions = [(f"s{i}", [float(v) for v in rng.normal(size=4)]) for i in range(7)]
     cand = spark.createDataFrame(items, "movieId BIGINT, features ARRAY<FLOAT>")
     vecs = spark.createDataFrame(sessions, "sessionId STRING, features ARRAY<DOUBLE>")
-    got = M.rank_per_session(M.blocked_top_k(vecs, cand, F.lit(5), block_size=16), 5).collect()
+    got = M.rank_per_session(M.blocked_top_k(vecs, cand, F.lit(5), block_size=16, session_block_size=session_block_size), 5).collect()
     ys = np.array([np.float32(v) for _, v in items], dtype=np.float64)
     for sid, x in sessions:
         scores = ys @ np.array(x)
