@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 SCORED = T.ArrayType(
     T.StructType([
-        T.StructField("sessionId", T.StringType()),
+        T.StructField("slot", T.IntegerType()),
         T.StructField("movieId", T.LongType()),
         T.StructField("prediction", T.DoubleType()),
     ])
@@ -43,7 +43,8 @@ def top_scores(
     Each row pairs a session block (ids, vectors one after another, and how
     many to keep per session) with a movie block (ids, vectors). The block
     pair is one matrix product. The best are the highest dot products, ties
-    by ascending movie id; NaN scores are dropped.
+    by ascending movie id; NaN scores are dropped. A session is named by its
+    slot in the block (from 0), so its id may be of any type.
     """
     out = []
     for sessions, xs, keep, movies, ys in zip(session_ids, session_flat, keeps, movie_ids, movie_flat):
@@ -52,12 +53,12 @@ def top_scores(
         x = np.asarray(xs, dtype=np.float64).reshape(len(sessions), y.shape[1])
         scores = x @ y.T
         rows = []
-        for session, row, k in zip(sessions, scores, keep):
+        for slot, (row, k) in enumerate(zip(scores, keep)):
             ok = ~np.isnan(row)
             ids, values = movies[ok], row[ok]
             order = np.lexsort((ids, -values))[: int(k)]
             rows.extend(
-                {"sessionId": session, "movieId": int(m), "prediction": float(v)}
+                {"slot": slot, "movieId": int(m), "prediction": float(v)}
                 for m, v in zip(ids[order], values[order])
             )
         out.append(rows)

@@ -103,3 +103,38 @@ def test_versions_cover_each_moment_once(spark):
                 if s == session and sent <= minute:
                     expected[movie] = rating
             assert live == expected, (session, minute)
+
+
+def test_requests_after_the_last_form_row_match_session_recommendations(spark, small):
+    from pyspark.sql import functions as F
+
+    from reelframe.plans import recommending as R
+    from reelframe.sources.tables import read_table
+
+    by_request = R.request_recommendations(spark, small)
+    last_form = read_table(spark, small, "form_log").groupBy(F.col("session_id").alias("sessionId")).agg(
+        F.max("sent_at").alias("last_sent")
+    )
+    sent = read_table(spark, small, "web_requests").select(F.col("request_id").alias("requestId"), "sent_at")
+    late = (
+        by_request.join(sent, "requestId").join(last_form, "sessionId")
+        .where(F.col("sent_at") >= F.col("last_sent"))
+        .select("requestId", "sessionId", "rank", "movieId", "prediction")
+        .collect()
+    )
+    assert late
+    per_session = {(r.sessionId, r["rank"]): r for r in R.recommend_sessions(spark, small).collect()}
+    for r in late:
+        once = per_session[(r.sessionId, r["rank"])]
+        assert once.movieId == r.movieId
+        assert abs(once.prediction - r.prediction) < 1e-6
+
+    rows = by_request.collect()
+    per_request: dict[int, list] = {}
+    for r in rows:
+        per_request.setdefault(r.requestId, []).append(r)
+    for got in per_request.values():
+        got.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in got] == list(range(1, len(got) + 1)) and len(got) <= 20
+        preds = [r.prediction for r in got]
+        assert preds == sorted(preds, reverse=True)
