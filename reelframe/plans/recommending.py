@@ -10,13 +10,19 @@ from reelframe.operators import factors as M
 from reelframe.operators import sessions as S
 from reelframe.operators.cleanse import cleanse_csv_catalog, cleanse_csv_ratings
 from reelframe.plans.sessions import current_ratings, parsed_form, validated_requests
+from reelframe.runtime import materialize
 from reelframe.sources.tables import read_table
 
 
 def cleansed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The layout B catalog and ratings the model is trained on."""
+    """The layout B catalog and ratings the model is trained on.
+
+    The catalog (one row per catalog entry) is written once and read back:
+    the ratings, the candidates and the titles of the results all use it, and
+    it rests on a popularity count over every raw rating.
+    """
     raw = read_table(spark, data_dir, "movie_ratings")
-    catalog = cleanse_csv_catalog(read_table(spark, data_dir, "movie_meta"), raw)
+    catalog = materialize(cleanse_csv_catalog(read_table(spark, data_dir, "movie_meta"), raw), "catalog")
     return catalog, cleanse_csv_ratings(catalog, raw)
 
 
