@@ -56,6 +56,17 @@ def fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.factor_table(M.fit_als(ratings))
 
 
+def holdout_rmse(spark: SparkSession, data_dir: str, test_fraction: float = 0.2) -> DataFrame:
+    """Accuracy of the factor model on a seeded held-out share of the cleansed ratings.
+
+    One row: train_rows, test_rows, scored_rows, rmse and baseline_rmse (the
+    error of always predicting the mean training rating), so model quality
+    can be followed as the data grows.
+    """
+    _, ratings = cleansed(spark, data_dir)
+    return M.holdout_errors(ratings, test_fraction)
+
+
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleansed rating with the fitted model's prediction."""
     _, ratings = cleansed(spark, data_dir)

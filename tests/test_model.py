@@ -126,3 +126,25 @@ def test_recommend_shapes_on_tables(spark, small):
     assert all(math.isfinite(p) for p in preds) and preds == sorted(preds, reverse=True)
     unknown = R.recommend(spark, small, session_id="no such session")
     assert unknown.count() == 0
+
+
+def test_holdout_beats_the_mean_on_planted_taste(spark, planted):
+    ratings = planted[0]
+    # made-up repeats and a NaN row: repeats share a side, the NaN row is never used
+    extra = spark.createDataFrame([(1, 0, 5.0), (1, 0, 5.0), (2, 1, float("nan"))], RATINGS_SCHEMA)
+    first = M.holdout_errors(ratings.unionByName(extra)).first()
+    again = M.holdout_errors(ratings.unionByName(extra)).first()
+    assert first == again
+    assert first.train_rows + first.test_rows == ratings.count() + 2
+    assert 0.15 < first.test_rows / (first.train_rows + first.test_rows) < 0.25
+    assert 0 < first.scored_rows <= first.test_rows
+    assert first.rmse < 0.5 * first.baseline_rmse
+
+
+def test_holdout_report_on_tables(spark, small):
+    from reelframe.plans import recommending as R
+
+    row = R.holdout_rmse(spark, small).first()
+    _, ratings = R.cleansed(spark, small)
+    assert row.train_rows + row.test_rows == ratings.count()
+    assert math.isfinite(row.rmse) and math.isfinite(row.baseline_rmse)
