@@ -9,6 +9,7 @@ import pytest
 
 SPACED = re.compile("[^\x20\x09-\x0d]+")
 LETTERS = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
+NAMES = str.maketrans("0123456789", "ghijklmnop")  # words without digits, which count as numbers
 KIND = "doc_id long, text string, source string, lang string, n_chars long, row_key string, lines int, host string"
 
 
@@ -19,7 +20,7 @@ def folded(text: str | None) -> str:
 def prose(seed: int, words: int, vocabulary: int = 400, line: int = 12) -> str:
     """Made-up sentences, one on each line."""
     draw = random.Random(seed)
-    drawn = [f"w{int(draw.paretovariate(0.7)) % vocabulary:x}é" for _ in range(words)]
+    drawn = [f"w{int(draw.paretovariate(0.7)) % vocabulary:x}é".translate(NAMES) for _ in range(words)]
     return "\n".join(" ".join(drawn[k : k + line]) + "." for k in range(0, words, line))
 
 
