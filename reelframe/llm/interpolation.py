@@ -33,6 +33,7 @@ END = mix(np.array([0xE0D], np.uint64))[0]
 ODD = np.uint64(1)
 STEP = 0.25  # width of a class of log ratios in the held-out statistics
 ROUNDS = 60
+CHUNKS = 3  # for each shuffle partition, so that a task holds a third of one at a time
 
 REQUEST = "bucket int, chunk int, held boolean, keys binary, counts binary"
 REPLY = "chunk int, bucket int, held boolean, totals binary, deleted binary, tokens long, held_tokens long, types long"
@@ -66,15 +67,28 @@ def keys_of(token: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndar
     return token | ODD, combine(context, token) & ~ODD
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order with their counts; sorts ``keys`` in place to save memory."""
+    keys.sort()
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.diff(np.append(first, len(keys)))
+
+
+def asked_keys(single: np.ndarray, pair: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of a chunk in order, and how often each occurs in its training texts."""
+    keys, counts = distinct(np.concatenate([single[learned], pair[learned]]))
+    more, _ = distinct(np.concatenate([single[~learned], pair[~learned]]))
+    at = np.searchsorted(keys, more)
+    new = at == len(keys)
+    new[~new] = keys[at[~new]] != more[~new]
+    return np.insert(keys, at[new], more[new]), np.insert(counts, at[new], 0)
+
+
 def _request(buckets: int):
     def request(chunk: pa.Table) -> pa.Table:
         token, context, rows = tokens(chunk["text"])
         learned = chunk["learned"].to_numpy()[rows]
-        single, pair = keys_of(token, context)
-        keys = np.unique(np.concatenate([single, pair]))
-        seen, times = np.unique(np.concatenate([single[learned], pair[learned]]), return_counts=True)
-        counts = np.zeros(len(keys), np.uint64)
-        counts[np.searchsorted(keys, seen)] = times
+        keys, counts = asked_keys(*keys_of(token, context), learned)
         cuts = np.searchsorted(keys, bounds(buckets))
         spans = [(b, i, j) for b, (i, j) in enumerate(zip(cuts, [*cuts[1:], len(keys)])) if j > i]
         return pa.table(
@@ -126,12 +140,12 @@ def _looked_up(chunk: pa.Table, replies: pa.Table, column: str):
     """Texts of the tokens, and the counts of each token, of its context and of both together."""
     token, context, rows = tokens(chunk["text"])
     single, pair = keys_of(token, context)
-    keys, where = np.unique(np.concatenate([single, pair]), return_inverse=True)
+    keys, _ = distinct(np.concatenate([single, pair]))
     order = np.argsort(replies["bucket"].to_numpy())
     answers = replies[column].to_pylist()
     counts = np.concatenate([unpack(answers[k]) for k in order]).astype(np.float64)
     assert len(counts) == len(keys), "a chunk changed between two reads of its texts"
-    of_token, of_pair = counts[where[: len(token)]], counts[where[len(token) :]]
+    of_token, of_pair = counts[np.searchsorted(keys, single)], counts[np.searchsorted(keys, pair)]
     of_context = np.empty_like(of_token)
     of_context[1:] = of_token[:-1]
     of_context[:1] = counts[np.searchsorted(keys, END | ODD)]
@@ -225,8 +239,8 @@ def interpolated_scores(docs: DataFrame, learned: Column) -> DataFrame:
     parts = max(2, default_parallelism(spark))
     place = F.xxhash64("doc_id", F.length("text"))
     held = F.col("learned") & (F.pmod(F.xxhash64(place, F.lit("held")), F.lit(8)) == 0)
-    fewer = max(1, parts // 8)
-    dealt = F.when(F.col("held"), parts + F.pmod(place, F.lit(fewer))).otherwise(F.pmod(place, F.lit(parts)))
+    many, few = CHUNKS * parts, max(1, CHUNKS * parts // 8)
+    dealt = F.when(F.col("held"), many + F.pmod(place, F.lit(few))).otherwise(F.pmod(place, F.lit(many)))
     chunks = (
         docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("learned"))
         .withColumn("held", held)

@@ -66,18 +66,18 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def leaf_templates(lines: np.ndarray, likeness: float) -> np.ndarray:
-    """Assign each row of tokens to the first template that it agrees with in the share ``likeness`` of places.
+    """Assign each row of tokens to the template it agrees with best, in at least the share ``likeness`` of its fixed places.
 
-    A place where a template's lines differ becomes a variable field, which
-    agrees with nothing; so a template never drifts far from its first line.
-    Returns the number of each row's template.
+    A place where a template's lines differ becomes a variable field. At least
+    half of the places stay fixed, so a template never drifts far from its
+    first line. Returns the number of each row's template.
     """
     found = np.empty(len(lines), np.int64)
     fixed = np.zeros((0, lines.shape[1]), bool)
     heads: list[int] = []
     for k, line in enumerate(lines):
         agree = (lines[heads] == line) & fixed
-        share = agree.mean(axis=1) if heads else np.zeros(0)
+        share = np.where(agree.mean(axis=1) >= 0.5, agree.sum(axis=1) / np.maximum(fixed.sum(axis=1), 1), 0)
         if len(share) and share.max() >= likeness:
             found[k] = best = int(share.argmax())
             fixed[best] = agree[best]
