@@ -38,7 +38,7 @@ class WordIds(dict):
     """
 
     COMMON = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\\[-`{-~]*)")
-    KEPT = 300_000
+    KEPT = 700_000
 
     def __init__(self, path: str):
         super().__init__()
