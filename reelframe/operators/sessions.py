@@ -14,7 +14,7 @@ table, which adaptive execution broadcasts when small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.parsing import decimal_number, is_finite, whole_number
@@ -82,6 +82,23 @@ def latest_ratings(parsed: DataFrame, web_sessions: DataFrame) -> DataFrame:
     )
 
 
+def rating_changes(parsed: DataFrame, web_sessions: DataFrame) -> DataFrame:
+    """How often each known session changed its rating of a movie, with the first and the last value.
+
+    Rows count in order of arrival; sending the same value again is no change.
+    """
+    order = Window.partitionBy("sessionId", "movieId").orderBy("seq")
+    accepted = parsed.where(F.col("status") == "ok").withColumn("_before", F.lag("rating").over(order))
+    reduced = accepted.groupBy("sessionId", "movieId").agg(
+        F.count_if(F.col("_before").isNotNull() & (F.col("_before") != F.col("rating"))).alias("changes"),
+        F.min_by("rating", "seq").alias("first_rating"),
+        F.max_by("rating", "seq").alias("last_rating"),
+    )
+    return reduced.join(known_sessions(web_sessions), "sessionId").select(
+        "sessionId", "movieId", "changes", "first_rating", "last_rating"
+    )
+
+
 def session_profiles(latest: DataFrame) -> DataFrame:
     """Ratings usable for recommending: finite values from 1 to 5."""
     r = F.col("rating")

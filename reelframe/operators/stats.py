@@ -256,27 +256,41 @@ def session_timeline(web_requests: DataFrame, shown_log: DataFrame, form_log: Da
     return numbered.select("sessionId", "pos", "at", "kind", "detail")
 
 
-# A burst continues while the next request comes at most this long after the
-# previous one. Session windows close at last event + gap (exclusive), so one
-# extra microsecond keeps a gap of exactly 30 minutes inside the burst.
-BURST_GAP = "30 minutes 1 microsecond"
+# A burst continues while the next request comes at most this long after the previous one.
+BURST_GAP_SECONDS = 30 * 60
 
 
-def request_sessions(web_requests: DataFrame, gap: str = BURST_GAP) -> DataFrame:
+def request_sessions(web_requests: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
     """Each session's requests split into bursts separated by more than 30 minutes.
 
-    Spark's session windows merge events per key after a local pre-merge in
-    each task, so a hot session arrives at the shuffle as bursts, not rows.
+    Bursts are built for each hour of a session first, where there can be at
+    most two, and then merged across hours. So the busiest session is spread
+    over its hours, and its last step sees two rows for each at most.
     """
-    bursts = web_requests.where(F.col("session_id").isNotNull()).groupBy(
-        F.col("session_id").alias("sessionId"), F.session_window("sent_at", gap).alias("_w")
-    ).agg(
+    gap = gap_seconds * 1_000_000
+
+    def numbered(rows: DataFrame, keys: list[str], first: str, last: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy(first, last)
+        silence = F.unix_micros(first) - F.unix_micros(F.lag(last).over(order))
+        starts = rows.withColumn("_starts", F.when(silence <= gap, 0).otherwise(1))
+        return starts.withColumn("_burst", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+
+    requests = web_requests.where(F.col("session_id").isNotNull()).select(
+        F.col("session_id").alias("sessionId"), "sent_at", "route",
+        F.floor(F.unix_micros("sent_at") / 3_600_000_000).alias("_hour"),
+    )
+    hourly = numbered(requests, ["sessionId", "_hour"], "sent_at", "sent_at").groupBy("sessionId", "_hour", "_burst").agg(
         F.min("sent_at").alias("first_at"),
         F.max("sent_at").alias("last_at"),
         F.count(F.lit(1)).alias("requests"),
-        F.size(F.collect_set("route")).cast("bigint").alias("routes"),
+        F.collect_set("route").alias("routes"),
     )
-    return bursts.select("sessionId", "first_at", "last_at", "requests", "routes")
+    return numbered(hourly.drop("_burst"), ["sessionId"], "first_at", "last_at").groupBy("sessionId", "_burst").agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("requests").alias("requests"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("routes")))).cast("bigint").alias("routes"),
+    ).drop("_burst")
 
 
 def late_form_rows(form_log: DataFrame) -> DataFrame:

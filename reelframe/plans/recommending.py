@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from reelframe.functions.parsing import is_finite
 from reelframe.operators import factors as M
 from reelframe.operators import sessions as S
-from reelframe.operators.cleanse import cleanse_csv_catalog, cleanse_csv_ratings
+from reelframe.operators.cleanse import (
+    cleanse_csv_catalog,
+    cleanse_csv_ratings,
+    cleanse_delimited_catalog,
+    cleanse_delimited_ratings,
+    cleansed_rating_counts,
+)
 from reelframe.plans.sessions import current_ratings, parsed_form, validated_requests
 from reelframe.runtime import materialize
 from reelframe.sources.tables import read_table
@@ -26,6 +32,11 @@ def cleansed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return catalog, cleanse_csv_ratings(catalog, raw)
 
 
+def rating_counts(spark: SparkSession, data_dir: str, catalog: DataFrame) -> DataFrame:
+    """Rows of each movie in the cleansed ratings, counted before they meet the catalog and written once."""
+    return materialize(cleansed_rating_counts(catalog, read_table(spark, data_dir, "movie_ratings")), "candidate-counts")
+
+
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known session's usable ratings: (sessionId, movieId, rating)."""
     return S.session_profiles(current_ratings(spark, data_dir))
@@ -50,10 +61,10 @@ def session_profile(spark: SparkSession, data_dir: str, session_id: str | None)
     return rows.where(F.col("sessionId") == F.lit(chosen)).select("movieId", "rating")
 
 
-def fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_factors(spark: SparkSession, data_dir: str, blocks: int = M.BLOCKS) -> DataFrame:
     """User and item factors fitted to the cleansed ratings."""
     _, ratings = cleansed(spark, data_dir)
-    return M.factor_table(M.fit_als(ratings))
+    return M.factor_table(M.fit_als(ratings, blocks=blocks))
 
 
 def holdout_rmse(spark: SparkSession, data_dir: str, test_fraction: float = 0.2) -> DataFrame:
@@ -67,19 +78,21 @@ def holdout_rmse(spark: SparkSession, data_dir: str, test_fraction: float = 0.2)
     return M.holdout_errors(ratings, test_fraction)
 
 
-def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_pairs(spark: SparkSession, data_dir: str, blocks: int = M.BLOCKS) -> DataFrame:
     """Every cleansed rating with the fitted model's prediction."""
     _, ratings = cleansed(spark, data_dir)
-    return M.score_pairs(M.fit_als(ratings), ratings)
+    return M.score_pairs(M.fit_als(ratings, blocks=blocks), ratings)
 
 
-def fold_in_profile(spark: SparkSession, data_dir: str, session_id: str | None = None) -> DataFrame:
+def fold_in_profile(
+    spark: SparkSession, data_dir: str, session_id: str | None = None, blocks: int = M.BLOCKS
+) -> DataFrame:
     """Session vectors folded in against fixed item factors; all sessions when none is named."""
     _, ratings = cleansed(spark, data_dir)
     rows = profiles(spark, data_dir)
     if session_id is not None:
         rows = rows.where(F.col("sessionId") == F.lit(session_id))
-    return M.fold_in(rows, M.item_vectors(M.fit_als(ratings)))
+    return M.fold_in(rows, M.item_vectors(M.fit_als(ratings, blocks=blocks)))
 
 
 def candidate_items(
@@ -92,26 +105,43 @@ def candidate_items(
     return M.candidate_counts(rows).where(F.col("n") > above)
 
 
-def recommend(spark: SparkSession, data_dir: str, session_id: str | None = None, k: int = 20) -> DataFrame:
+def recommend(
+    spark: SparkSession, data_dir: str, session_id: str | None = None, k: int = 20, blocks: int = M.BLOCKS
+) -> DataFrame:
     """Top k for one session by refitting with its profile added; an empty profile gives no rows."""
     catalog, ratings = cleansed(spark, data_dir)
-    profile = session_profile(spark, data_dir, session_id)
+    profile = materialize(session_profile(spark, data_dir, session_id), "profile")
     if profile.isEmpty():
         return spark.createDataFrame([], "rank INT, movieId BIGINT, title STRING, year INT, prediction DOUBLE")
-    return M.recommend_refit(catalog, ratings, profile, k)
+    counts = rating_counts(spark, data_dir, catalog)
+    return M.recommend_refit(catalog, ratings, profile, k, blocks=blocks, counts=counts)
 
 
-def recommend_sessions(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def recommend_sessions(spark: SparkSession, data_dir: str, k: int = 20, blocks: int = M.BLOCKS) -> DataFrame:
     """Top k for every session with ratings from one fit and per-session fold-in."""
     catalog, ratings = cleansed(spark, data_dir)
-    return M.recommend_sessions(catalog, ratings, profiles(spark, data_dir), k)
+    model, counts = M.fit_als(ratings, blocks=blocks), rating_counts(spark, data_dir, catalog)
+    return M.recommend_sessions(catalog, ratings, profiles(spark, data_dir), k, model=model, counts=counts)
+
+
+def recommend_delimited(spark: SparkSession, data_dir: str, k: int = 20, blocks: int = M.BLOCKS) -> DataFrame:
+    """As recommend_sessions, with the layout A catalog and a model trained on the layout A ratings."""
+    catalog = cleanse_delimited_catalog(read_table(spark, data_dir, "film_list"))
+    ratings = cleanse_delimited_ratings(read_table(spark, data_dir, "film_votes"))
+    return M.recommend_sessions(catalog, ratings, profiles(spark, data_dir), k, model=M.fit_als(ratings, blocks=blocks))
 
 
-def recommend_unrated(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def recommend_unrated(spark: SparkSession, data_dir: str, k: int = 20, blocks: int = M.BLOCKS) -> DataFrame:
     """As recommend_sessions, never offering a movie the session has a rating for."""
     catalog, ratings = cleansed(spark, data_dir)
     return M.recommend_sessions(
-        catalog, ratings, profiles(spark, data_dir), k, exclude=current_ratings(spark, data_dir)
+        catalog,
+        ratings,
+        profiles(spark, data_dir),
+        k,
+        exclude=current_ratings(spark, data_dir),
+        model=M.fit_als(ratings, blocks=blocks),
+        counts=rating_counts(spark, data_dir, catalog),
     )
 
 

@@ -28,6 +28,11 @@ def parse_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_form(spark, data_dir).drop("sent_at")
 
 
+def session_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known session and movie, how often the rating was changed, with its first and last value."""
+    return S.rating_changes(parsed_form(spark, data_dir), _table(spark, data_dir, "web_sessions"))
+
+
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known session's current rating per movie; the last submitted value wins."""
     return current_ratings(spark, data_dir)

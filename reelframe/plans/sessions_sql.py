@@ -23,6 +23,17 @@ PARSED_FORM_SQL = f"WITH {PARSED_FORM} SELECT seq, sessionId, movieId, rating, s
 
 LATEST_RATINGS_SQL = f"WITH {LATEST_RATINGS} SELECT sessionId, movieId, rating FROM latest_ratings"
 
+SESSION_RATING_CHANGES_SQL = f"""
+WITH {LATEST_RATINGS},
+ordered AS (
+  SELECT sessionId, movieId, seq, rating, lag(rating) OVER (PARTITION BY sessionId, movieId ORDER BY seq) AS before
+  FROM parse_form
+  WHERE status = 'ok' AND sessionId IN (SELECT session_id FROM web_sessions))
+SELECT sessionId, movieId, count(*) FILTER (WHERE before <> rating) AS changes,
+       arg_min(rating, seq) AS first_rating, arg_max(rating, seq) AS last_rating
+FROM ordered GROUP BY sessionId, movieId
+"""
+
 SESSION_RATING_MAPS_SQL = f"""
 WITH {LATEST_RATINGS}
 SELECT sessionId, map_from_entries(list(struct_pack(k := movieId, v := rating))) AS ratings,

@@ -26,6 +26,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table can be opened at path; only its footer is read."""
     try:
         spark.read.parquet(path).schema
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return False
     return True
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is at the path, and not for another fault."""
+    return error.getCondition() == "PATH_NOT_FOUND"

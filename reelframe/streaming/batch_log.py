@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelframe.sources.tables import is_missing
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -36,7 +38,9 @@ def read_log(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     full = f"{schema}, {BATCH_COLUMN} BIGINT"
     try:
         return spark.read.schema(full).parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], full)
 
 

@@ -15,6 +15,7 @@ folder by default), and ``max_files_per_trigger`` bounds a micro-batch.
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ from reelframe.operators import cleanse as C
 from reelframe.operators import factors as M
 from reelframe.operators import sessions as S
 from reelframe.operators.stats import utc_day, utc_hour_start
-from reelframe.runtime import new_work_dir
-from reelframe.sources.tables import read_table, table_path
+from reelframe.runtime import materialize, new_work_dir
+from reelframe.sources.tables import read_table, table_exists, table_path
 from reelframe.streaming.batch_log import (
     BATCH_COLUMN,
     for_each_batch,
@@ -301,6 +302,13 @@ def incremental_cleanse(
 # ------------------------------------------------------------ recommendations
 
 
+def saved_model(path: str, ratings: DataFrame) -> ALSModel:
+    """The factor model at path, fitted and saved there on the first call."""
+    if not table_exists(ratings.sparkSession, f"{path}/itemFactors"):
+        M.fit_als(ratings).write().overwrite().save(path)
+    return ALSModel.load(path)
+
+
 def stream_recommendations(
     spark: SparkSession, data_dir: str, work_dir: str | None = None,
     source: str | None = None, max_files_per_trigger: int | None = None, k: int = 20,
@@ -308,7 +316,7 @@ def stream_recommendations(
     """Each session's top k recommendations, refreshed whenever its form fields arrive.
 
     The factor model is fitted once to the cleansed ratings before the stream
-    starts. Each micro-batch merges its accepted fields into the session
+    starts, and kept in ``work_dir``, so that a resumed stream goes on with it. Each micro-batch merges its accepted fields into the session
     ratings log, then folds in and ranks again only the sessions it touched.
     The result per session comes from the last batch that touched it, so
     after the whole stream it equals the one-shot recommendations for every
@@ -316,9 +324,10 @@ def stream_recommendations(
     """
     work = _work(spark, work_dir, "stream-recommendations")
     raw = read_table(spark, data_dir, "movie_ratings")
-    catalog = C.cleanse_csv_catalog(read_table(spark, data_dir, "movie_meta"), raw)
+    catalog = materialize(C.cleanse_csv_catalog(read_table(spark, data_dir, "movie_meta"), raw), "catalog")
     ratings = C.cleanse_csv_ratings(catalog, raw)
-    model = M.fit_als(ratings)
+    counts = materialize(C.cleansed_rating_counts(catalog, raw), "candidate-counts")
+    model = saved_model(f"{work}/model", ratings)
     known = S.known_sessions(read_table(spark, data_dir, "web_sessions")).withColumn("_known", F.lit(True))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -333,7 +342,7 @@ def stream_recommendations(
         current = latest_from_log(
             read_log(spark, f"{work}/ratings", LATEST_SCHEMA).where(F.col(BATCH_COLUMN) <= batch_id)
         ).join(touched, "sessionId", "left_semi")
-        recs = M.recommend_sessions(catalog, ratings, S.session_profiles(current), k, model=model)
+        recs = M.recommend_sessions(catalog, ratings, S.session_profiles(current), k, model=model, counts=counts)
         write_batch(recs, f"{work}/recommendations", batch_id)
 
     stream = stream_source(spark, _source(data_dir, "form_log", source), max_files_per_trigger)

@@ -148,3 +148,23 @@ def test_holdout_report_on_tables(spark, small):
     _, ratings = R.cleansed(spark, small)
     assert row.train_rows + row.test_rows == ratings.count()
     assert math.isfinite(row.rmse) and math.isfinite(row.baseline_rmse)
+
+
+def test_factors_do_not_depend_on_the_shuffle_settings(spark, planted):
+    """Blocks are a setting of the model, not of the session that fits it."""
+    top = lambda: [r.features for r in M.factor_table(M.fit_als(planted[0])).orderBy("side", "id").limit(20).collect()]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    first = top()
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        second = top()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert all(abs(a - b) < 1e-4 for x, y in zip(first, second) for a, b in zip(x, y))
+
+
+def test_delimited_recommendations_follow_their_catalog(spark, small):
+    from reelframe.plans import recommending as R
+
+    found = R.recommend_delimited(spark, small, k=5).toPandas()
+    assert len(found) and found.groupby("sessionId")["rank"].apply(lambda r: sorted(r) == list(range(1, len(r) + 1))).all()

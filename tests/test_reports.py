@@ -89,3 +89,24 @@ def test_approx_quantiles_are_present_values_near_the_exact_rank(spark, odd):
             lo = vs.index(q) + 1
             hi = n - vs[::-1].index(q)
             assert lo - 0.01 * n - 1 <= want <= hi + 0.01 * n + 1
+
+
+def test_bursts_end_after_more_than_thirty_minutes(spark):
+    from datetime import datetime, timedelta
+
+    from reelframe.operators.stats import request_sessions
+
+    start = datetime(2026, 1, 5, 9, 50)
+    gap, tick = timedelta(minutes=30), timedelta(microseconds=1)
+    times = {
+        "exactly": [start, start + gap],
+        "just over": [start, start + gap + tick],
+        "across hours": [start + k * gap for k in range(6)],
+        "twice an hour": [start + timedelta(minutes=k) for k in (10, 11, 50, 51, 75, 140)],
+    }
+    rows = [(s, at, f"/{k % 2}") for s, all_ in times.items() for k, at in enumerate(all_)]
+    found = request_sessions(spark.createDataFrame(rows, "session_id string, sent_at timestamp, route string")).collect()
+    sizes = lambda s: [(r.requests, r.routes) for r in sorted(found, key=lambda r: r.first_at) if r.sessionId == s]
+    assert sizes("exactly") == [(2, 2)] and sizes("just over") == [(1, 1), (1, 1)]
+    assert sizes("across hours") == [(6, 2)]
+    assert sizes("twice an hour") == [(2, 2), (3, 2), (1, 1)]

@@ -11,6 +11,7 @@ from tests.oracle import assert_matches
 CASES = [
     (P.parse_form, S.PARSED_FORM_SQL),
     (P.latest_ratings, S.LATEST_RATINGS_SQL),
+    (P.session_rating_changes, S.SESSION_RATING_CHANGES_SQL),
     (P.session_rating_maps, S.SESSION_RATING_MAPS_SQL),
     (P.submit_ratings, S.SUBMITTED_RATINGS_SQL),
     (P.classify_entries, S.CLASSIFIED_ENTRIES_SQL),
