@@ -56,6 +56,9 @@ def top_scores(
         for slot, (row, k) in enumerate(zip(scores, keep)):
             ok = ~np.isnan(row)
             ids, values = movies[ok], row[ok]
+            if 0 < k < len(values):  # all that reach the k-th best score, so that ties are still settled by id
+                near = values >= np.partition(values, -int(k))[-int(k)]
+                ids, values = ids[near], values[near]
             order = np.lexsort((ids, -values))[: int(k)]
             rows.extend(
                 {"slot": slot, "movieId": int(m), "prediction": float(v)}

@@ -208,6 +208,14 @@ def rating_reasons(catalog: DataFrame, movie_ratings: DataFrame) -> DataFrame:
     )
 
 
+def dropped_ratings(catalog: DataFrame, movie_ratings: DataFrame) -> DataFrame:
+    """Every raw rating row that cleansing drops, with all its columns and the reason, as in ``rating_reasons``."""
+    known = catalog.select(F.col("movieId").alias("movie_id")).distinct()
+    unknown = movie_ratings.join(known, "movie_id", "left_anti").withColumn("reason", F.lit("not_catalogued"))
+    invalid = movie_ratings.where(~valid_rating("rating")).join(known, "movie_id", "left_semi")
+    return unknown.unionByName(invalid.withColumn("reason", F.lit("out_of_range")))
+
+
 def latest_per_pair(movie_ratings: DataFrame) -> DataFrame:
     """The raw row with the greatest rated_at per (user, movie).
 

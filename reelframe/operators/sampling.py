@@ -69,14 +69,30 @@ def next_pages(
     n: int = 20,
     seed: int = 42,
 ) -> DataFrame:
-    """A page of up to ``n`` catalog movies per known session that it has not been shown.
+    """A page of up to ``n`` catalog movies per known session that it has not been shown."""
+    sessions = web_sessions.select(F.col("session_id").alias("sessionId")).distinct().withColumn("wanted", F.lit(n))
+    return unseen_movies(catalog, sessions, shown_log, seed).select("sessionId", "movieId", "year", "title")
 
-    The distinct catalog ids are laid out once in seeded random order and
+
+def seen_movies(catalog_ids: DataFrame, shown_log: DataFrame) -> DataFrame:
+    """Distinct (sessionId, movieId) of the catalog movies each session was shown."""
+    return (
+        shown_log.select(F.col("session_id").alias("sessionId"), F.col("movie_id").alias("movieId"))
+        .distinct()
+        .join(catalog_ids.select("movieId"), "movieId", "left_semi")
+    )
+
+
+def unseen_movies(catalog: DataFrame, sessions: DataFrame, shown_log: DataFrame, seed: int = 42) -> DataFrame:
+    """Movies each session has not been shown, as many as it wants, in random order.
+
+    ``sessions`` holds (sessionId, wanted). The distinct catalog ids are laid out once in seeded random order and
     numbered 0..N-1. A session starts at its own seeded position and takes
-    the next min(N, n + already shown) positions, wrapping round; removing the
-    movies it has seen leaves at least min(n, unseen) candidates, of which the
-    first n are its page. Work per session is bounded by n plus its history,
+    the next min(N, wanted + already shown) positions, wrapping round; removing the
+    movies it has seen leaves at least min(wanted, unseen) candidates, of which the
+    first ones are taken. Work per session is bounded by what it wants plus its history,
     and the only wide steps are equi-joins and one per-session top-n.
+    Returns (sessionId, movieId, year, title, place), places counted from 1.
     """
     ids = catalog.groupBy("movieId").agg(
         F.min_by(F.struct("year", "title"), F.struct(F.col("title").isNull(), "title")).alias("_r")
@@ -86,28 +102,54 @@ def next_pages(
     )
     total = ids.select(F.count(F.lit(1))).scalar()
 
-    seen = (
-        shown_log.select(F.col("session_id").alias("sessionId"), F.col("movie_id").alias("movieId"))
-        .distinct()
-        .join(ids.select("movieId"), "movieId", "left_semi")
-    )
+    seen = seen_movies(ids, shown_log)
     seen_counts = seen.groupBy("sessionId").agg(F.count(F.lit(1)).alias("_seen"))
-    sessions = web_sessions.select(F.col("session_id").alias("sessionId")).distinct()
-    need = F.least(total, F.lit(n) + F.coalesce(F.col("_seen"), F.lit(0)))
+    need = F.least(total, F.col("wanted") + F.coalesce(F.col("_seen"), F.lit(0)))
     start = F.pmod(F.xxhash64(F.lit(seed), F.col("sessionId")), total)
     steps = (
         sessions.join(seen_counts, "sessionId", "left")
         .where(need > 0)
-        .select("sessionId", start.alias("_start"), F.explode(F.sequence(F.lit(0).cast("bigint"), (need - 1).cast("bigint"))).alias("_step"))
+        .select("sessionId", "wanted", start.alias("_start"), F.explode(F.sequence(F.lit(0).cast("bigint"), (need - 1).cast("bigint"))).alias("_step"))
         .withColumn("_pos", F.pmod(F.col("_start") + F.col("_step"), total))
     )
     offered = (
         steps.join(laid_out, "_pos")
         .join(seen, ["sessionId", "movieId"], "left_anti")
-        .withColumn("_rank", F.row_number().over(Window.partitionBy("sessionId").orderBy("_step")))
-        .where(F.col("_rank") <= n)
+        .withColumn("place", F.row_number().over(Window.partitionBy("sessionId").orderBy("_step")))
+        .where(F.col("place") <= F.col("wanted"))
+    )
+    return offered.select("sessionId", "movieId", "year", "title", "place")
+
+
+def request_pages(
+    catalog: DataFrame, requests: DataFrame, shown_log: DataFrame, n: int = 20, seed: int = 42
+) -> DataFrame:
+    """Answer each request with up to ``n`` movies its session has not been shown, in request order.
+
+    ``requests`` holds (requestId, sessionId, isNew). A session's unseen movies
+    are put in one random order, and its first request gets the first n of
+    them, its second the next n, and so on; so all requests are answered at
+    once, and none repeats a movie. Returns (requestId, sessionId, isNew, unseen
+    before the request, offered, movieIds).
+    """
+    ids = catalog.select("movieId").distinct()
+    turns = positions_within(requests, ["sessionId"], ["requestId"], name="turn")
+    wanted = turns.groupBy("sessionId").agg((F.max("turn") * n).alias("wanted"))
+    in_order = F.array_sort(F.collect_list(F.struct("place", "movieId")))
+    pages = (
+        unseen_movies(catalog, wanted, shown_log, seed)
+        .groupBy("sessionId", F.ceil(F.col("place") / n).alias("turn"))
+        .agg(F.transform(in_order, lambda m: m["movieId"]).alias("movieIds"))
+    )
+    seen = seen_movies(ids, shown_log).groupBy("sessionId").agg(F.count(F.lit(1)).alias("_seen"))
+    total = ids.select(F.count(F.lit(1))).scalar()
+    unseen = F.greatest(F.lit(0), total - F.coalesce("_seen", F.lit(0)) - (F.col("turn") - 1) * n).cast("bigint")
+    return (
+        turns.join(seen, "sessionId", "left")
+        .join(pages, ["sessionId", "turn"], "left")
+        .withColumn("movieIds", F.coalesce("movieIds", F.array().cast("array<bigint>")))
+        .select("requestId", "sessionId", "isNew", unseen.alias("unseen"), F.size("movieIds").alias("offered"), "movieIds")
     )
-    return offered.select("sessionId", "movieId", "year", "title")
 
 
 def catalog_records(catalog: DataFrame) -> DataFrame:

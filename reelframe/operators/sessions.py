@@ -233,6 +233,13 @@ def resolve_sessions(web_requests: DataFrame, web_sessions: DataFrame) -> DataFr
     )
 
 
+def opened_sessions(web_requests: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The new sessions among resolved requests as (session_id, created_at), opened when the request came."""
+    times = web_requests.groupBy(F.col("request_id").alias("requestId")).agg(F.min("sent_at").alias("created_at"))
+    new = resolved.where("isNew").select("requestId", F.col("sessionId").alias("session_id")).distinct()
+    return new.join(times, "requestId").select("session_id", "created_at")
+
+
 def shown_history(shown_log: DataFrame) -> DataFrame:
     """Each session's shown movie ids in arrival (seq) order, repeats kept.
 

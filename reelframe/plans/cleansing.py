@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.operators import cleanse as C
+from reelframe.runtime import materialize, new_work_dir
 from reelframe.sources.tables import read_table
 
 
@@ -64,16 +65,26 @@ def type_csv_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.type_csv_catalog(_meta(spark, data_dir))
 
 
-def catalog_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many raw catalog rows each cleansing rule removes, and how many are kept."""
-    reasons = C.catalog_reasons(_meta(spark, data_dir), _ratings(spark, data_dir))
+def catalog_drop_reasons(spark: SparkSession, data_dir: str, dropped_path: str | None = None) -> DataFrame:
+    """How many raw catalog rows each cleansing rule removes, and how many are kept.
+
+    The removed rows are written with their reason to a new table at
+    ``dropped_path``, by default under the checkpoint folder.
+    """
+    reasons = materialize(C.catalog_reasons(_meta(spark, data_dir), _ratings(spark, data_dir)), "catalog-reasons")
+    reasons.where("reason != 'kept'").write.parquet(dropped_path or new_work_dir(spark, "dropped-catalog"))
     return reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def rating_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many raw rating rows are dropped as uncatalogued or out of range, and kept."""
+def rating_drop_reasons(spark: SparkSession, data_dir: str, dropped_path: str | None = None) -> DataFrame:
+    """How many raw rating rows are dropped as uncatalogued or out of range, and kept.
+
+    The dropped rows are written with their reason to a new table at
+    ``dropped_path``, by default under the checkpoint folder.
+    """
     raw = _ratings(spark, data_dir)
-    catalog = C.cleanse_csv_catalog(_meta(spark, data_dir), raw)
+    catalog = materialize(C.cleanse_csv_catalog(_meta(spark, data_dir), raw), "catalog")
+    C.dropped_ratings(catalog, raw).write.parquet(dropped_path or new_work_dir(spark, "dropped-ratings"))
     return (
         C.rating_reasons(catalog, raw)
         .groupBy("reason")

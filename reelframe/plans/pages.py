@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.operators import sampling as M
+from reelframe.operators import sessions as S
+from reelframe.operators.ordering import positions_within
 from reelframe.plans.cleansing import csv_catalog
-from reelframe.sources.tables import read_table
+from reelframe.runtime import materialize, new_work_dir
+from reelframe.sources.tables import append_new, read_table, table_exists
 
 DEFAULT_SEED = 42
+SHOWN_COLUMNS = ("seq", "session_id", "movie_id", "shown_at")
 
 
 def sample_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -27,34 +31,62 @@ def browse_page(spark: SparkSession, data_dir: str, n: int = 20, seed: int = DEF
     return M.browse_page(csv_catalog(spark, data_dir), n, seed)
 
 
-def next_pages(spark: SparkSession, data_dir: str, n: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A page of unseen catalog movies for every known session."""
-    return M.next_pages(
-        csv_catalog(spark, data_dir),
-        read_table(spark, data_dir, "web_sessions"),
-        read_table(spark, data_dir, "shown_log"),
-        n,
-        seed,
+def next_pages(
+    spark: SparkSession, data_dir: str, n: int = 20, seed: int = DEFAULT_SEED, page: int = 1, offered_path: str | None = None
+) -> DataFrame:
+    """A page of unseen catalog movies for every known session.
+
+    The pages are appended as shown movies to the table at ``offered_path``, by
+    default in a fresh folder under the checkpoint folder. Movies of lower page
+    numbers stored there count as shown, so page 2 goes on where page 1 ended,
+    and running one page again gives the same movies and appends nothing.
+    """
+    path = offered_path or new_work_dir(spark, "offered-pages")
+    shown = read_table(spark, data_dir, "shown_log").select(*SHOWN_COLUMNS)
+    if table_exists(spark, path):
+        shown = shown.unionByName(spark.read.parquet(path).where(F.col("page") < page).select(*SHOWN_COLUMNS))
+    catalog = materialize(csv_catalog(spark, data_dir), "catalog")
+    pages = materialize(M.next_pages(catalog, read_table(spark, data_dir, "web_sessions"), shown, n, seed), "next-pages")
+    append_new(offered_rows(pages, shown).withColumn("page", F.lit(page)), path, "page", "session_id", "movie_id")
+    return pages
+
+
+def request_pages(
+    spark: SparkSession, data_dir: str, n: int = 20, seed: int = DEFAULT_SEED, store_dir: str | None = None
+) -> DataFrame:
+    """Every page request of the web log answered in order with movies its session has not been shown.
+
+    New sessions and offered movies are recorded once, as ``opened_sessions``
+    and ``offered_movies`` under ``store_dir``, by default a fresh folder under
+    the checkpoint folder; the logs themselves are never rewritten.
+    """
+    store = (store_dir or new_work_dir(spark, "request-pages")).rstrip("/")
+    asked = read_table(spark, data_dir, "web_requests").where(F.col("route") == S.ROUTE_LOAD)
+    resolved = S.resolve_sessions(asked, read_table(spark, data_dir, "web_sessions"))
+    catalog = materialize(csv_catalog(spark, data_dir), "catalog")
+    answers = materialize(M.request_pages(catalog, resolved, read_table(spark, data_dir, "shown_log"), n, seed), "answers")
+    append_new(S.opened_sessions(asked, answers), f"{store}/opened_sessions", "session_id")
+    offered = answers.select(
+        F.col("requestId").alias("request_id"), F.col("sessionId").alias("session_id"), F.explode("movieIds").alias("movie_id")
     )
+    append_new(offered, f"{store}/offered_movies", "session_id", "movie_id")
+    return answers
 
 
-def record_pages(pages: DataFrame, shown_log: DataFrame, shown_at: F.Column | None = None) -> DataFrame:
-    """The shown table after appending pages: new rows get seq numbers after the current ones.
+def offered_rows(pages: DataFrame, shown_log: DataFrame, shown_at: F.Column | None = None) -> DataFrame:
+    """Pages as rows of the shown table, with seq numbers after its current ones.
 
     Rows are appended in (session, movie) order within the batch; arrival
     order between sessions of one batch carries no meaning.
     """
-    from reelframe.operators.ordering import positions_within
-
     base = shown_log.select(F.max("seq")).scalar()
     numbered = positions_within(pages.select("sessionId", "movieId"), [], ["sessionId", "movieId"], name="_n")
-    appended = numbered.select(
+    return numbered.select(
         (F.coalesce(base, F.lit(0)) + F.col("_n")).alias("seq"),
         F.col("sessionId").alias("session_id"),
         F.col("movieId").alias("movie_id"),
         (shown_at if shown_at is not None else F.current_timestamp()).alias("shown_at"),
     )
-    return shown_log.select("seq", "session_id", "movie_id", "shown_at").unionByName(appended)
 
 
 def catalog_records(spark: SparkSession, data_dir: str) -> DataFrame:

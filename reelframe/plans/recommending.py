@@ -17,6 +17,7 @@ from reelframe.operators.cleanse import (
 )
 from reelframe.plans.sessions import current_ratings, parsed_form, validated_requests
 from reelframe.runtime import materialize
+from reelframe.sources.published import load_published
 from reelframe.sources.tables import read_table
 
 
@@ -117,6 +118,33 @@ def recommend(
     return M.recommend_refit(catalog, ratings, profile, k, blocks=blocks, counts=counts)
 
 
+def recommend_published(
+    spark: SparkSession,
+    published_dir: str,
+    given: list[tuple[int, float]],
+    k: int = 40,
+    fmt: str = "parquet",
+    blocks: int = M.BLOCKS,
+) -> DataFrame:
+    """Top k of a published data set for a visitor who hands over their ratings as (movieId, rating)."""
+    if not given:
+        raise ValueError("recommending needs at least one rating")
+    catalog, ratings = load_published(spark, published_dir, fmt)
+    return M.recommend_refit(catalog, ratings, spark.createDataFrame(given, "movieId BIGINT, rating DOUBLE"), k, blocks=blocks)
+
+
+def similar_movies(spark: SparkSession, data_dir: str, k: int = 10, blocks: int = M.BLOCKS) -> DataFrame:
+    """The k popular movies most like each movie, by the angle between their factors."""
+    catalog, ratings = cleansed(spark, data_dir)
+    return M.similar_items(M.fit_als(ratings, blocks=blocks), rating_counts(spark, data_dir, catalog), k)
+
+
+def tune_factors(spark: SparkSession, data_dir: str, blocks: int = M.BLOCKS) -> DataFrame:
+    """Held-out error of the factor model for several ranks and regularisations, the best one marked."""
+    _, ratings = cleansed(spark, data_dir)
+    return M.compare_settings(materialize(ratings, "ratings"), blocks=blocks)
+
+
 def recommend_sessions(spark: SparkSession, data_dir: str, k: int = 20, blocks: int = M.BLOCKS) -> DataFrame:
     """Top k for every session with ratings from one fit and per-session fold-in."""
     catalog, ratings = cleansed(spark, data_dir)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelframe.functions.parsing import lenient_int
 from reelframe.operators import sessions as S
 from reelframe.plans.cleansing import csv_catalog
-from reelframe.sources.tables import read_table
+from reelframe.runtime import new_work_dir
+from reelframe.sources.tables import append_new, read_table
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,11 +72,16 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated_requests(spark, data_dir).select("requestId", "route", "status")
 
 
-def resolve_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request with its session, new sessions opened for missing or unknown ids."""
-    return S.resolve_sessions(
-        _table(spark, data_dir, "web_requests"), _table(spark, data_dir, "web_sessions")
-    )
+def resolve_sessions(spark: SparkSession, data_dir: str, opened_path: str | None = None) -> DataFrame:
+    """Every request with its session, new sessions opened for missing or unknown ids.
+
+    The new sessions are recorded once in a table of their own at
+    ``opened_path``, by default in a fresh folder under the checkpoint folder.
+    """
+    requests = _table(spark, data_dir, "web_requests")
+    resolved = S.resolve_sessions(requests, _table(spark, data_dir, "web_sessions"))
+    append_new(S.opened_sessions(requests, resolved), opened_path or new_work_dir(spark, "opened-sessions"), "session_id")
+    return resolved
 
 
 def shown_history(spark: SparkSession, data_dir: str) -> DataFrame:

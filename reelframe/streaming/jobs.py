@@ -41,8 +41,8 @@ COUNTS_SCHEMA = "movieId BIGINT, n BIGINT, last_rated_at TIMESTAMP"
 DAILY_SCHEMA = "day DATE, n BIGINT, rated BIGINT, mean_rating DOUBLE"
 HOURLY_SCHEMA = "hour_start TIMESTAMP, route STRING, session_id STRING, n BIGINT"
 SHOWN_SCHEMA = "sessionId STRING, items ARRAY<STRUCT<seq: BIGINT, movie_id: BIGINT>>"
-RAW_RATINGS_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP"
-PARTIAL_COUNTS_SCHEMA = "movieId BIGINT, n BIGINT"
+WAITING_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE"
+COUNTED_SCHEMA = "movieId BIGINT, n BIGINT"
 RATINGS_SCHEMA = "userId BIGINT, movieId BIGINT, rating DOUBLE"
 RECS_SCHEMA = "sessionId STRING, rank INT, movieId BIGINT, title STRING, year INT, prediction DOUBLE"
 TOUCHED_SCHEMA = "sessionId STRING"
@@ -256,11 +256,12 @@ def incremental_cleanse(
 ) -> DataFrame:
     """Published layout B ratings kept equal to a full cleanse as rating increments arrive.
 
-    Per increment: its rows join the raw log and its per-movie counts the
-    counts log; the catalog is rebuilt from the static catalog rules and the
-    counts so far; the increment's valid rows of catalogued movies are
-    published, together with all earlier rows of movies that have just become
-    popular enough to enter the catalog.
+    An increment reads its own rows and what the one before it left: the rows
+    counted so far for each movie that passes the static catalog rules, and the
+    waiting ratings of those not popular enough yet. A movie waits with few
+    ratings by definition, so neither grows with the feed. Ratings of catalogued
+    movies are published, which includes the waiting ones of a movie that has
+    just entered the catalog.
     """
     work = _work(spark, work_dir, "incremental-cleanse")
     meta = read_table(spark, data_dir, "movie_meta")
@@ -269,30 +270,23 @@ def incremental_cleanse(
         typed.movieId.isNotNull() & typed.year.isNotNull()
         & F.coalesce(~typed.adult, F.lit(False)) & F.coalesce(typed.votes > C.MIN_VOTES, F.lit(False))
     )
-    eligible = typed.where(rules).select(*C.CATALOG_COLUMNS)
+    eligible = materialize(typed.where(rules).select(*C.CATALOG_COLUMNS), "eligible-movies")
 
-    def catalog_as_of(counts: DataFrame) -> DataFrame:
-        popular = counts.groupBy("movieId").agg(F.sum("n").alias("n")).where(F.col("n") > C.MIN_RATINGS)
-        return eligible.join(popular.select("movieId"), "movieId", "left_semi")
+    def left_by(table: str, schema: str, batch_id: int) -> DataFrame:
+        return read_log(spark, f"{work}/{table}", schema).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("user_id", "movie_id", F.col("rating").cast("double").alias("rating"), "rated_at")
-        write_batch(rows, f"{work}/raw", batch_id)
-        partial = rows.groupBy(F.col("movie_id").alias("movieId")).agg(F.count(F.lit(1)).alias("n"))
-        write_batch(partial, f"{work}/counts", batch_id)
-        counts = read_log(spark, f"{work}/counts", PARTIAL_COUNTS_SCHEMA)
-        catalog = catalog_as_of(counts.where(F.col(BATCH_COLUMN) <= batch_id))
+        rows = batch.select("user_id", "movie_id", F.col("rating").cast("double").alias("rating"))
+        added = C.raw_rating_counts(rows).join(eligible, "movieId", "left_semi")
+        counts = left_by("counts", COUNTED_SCHEMA, batch_id - 1).unionByName(added)
+        write_batch(counts.groupBy("movieId").agg(F.sum("n").alias("n")), f"{work}/counts", batch_id)
+        popular = left_by("counts", COUNTED_SCHEMA, batch_id).where(F.col("n") > C.MIN_RATINGS)
+        catalog = eligible.join(popular, "movieId", "left_semi")
         write_batch(catalog, f"{work}/catalog", batch_id)
-        before = catalog_as_of(counts.where(F.col(BATCH_COLUMN) < batch_id)).select("movieId").distinct()
-        entered = catalog.select("movieId").distinct().join(before, "movieId", "left_anti")
-        history = (
-            read_log(spark, f"{work}/raw", RAW_RATINGS_SCHEMA)
-            .where(F.col(BATCH_COLUMN) < batch_id)
-            .join(entered.withColumnRenamed("movieId", "movie_id"), "movie_id", "left_semi")
-            .drop(BATCH_COLUMN)
-        )
-        published = C.cleanse_csv_ratings(catalog, rows.unionByName(history))
-        write_batch(published, f"{work}/ratings", batch_id)
+        ratings = left_by("waiting", WAITING_SCHEMA, batch_id - 1).unionByName(rows.where(C.valid_rating("rating")))
+        write_batch(C.cleanse_csv_ratings(catalog, ratings), f"{work}/ratings", batch_id)
+        unpopular = eligible.join(popular, "movieId", "left_anti").select(F.col("movieId").alias("movie_id"))
+        write_batch(ratings.join(unpopular, "movie_id", "left_semi"), f"{work}/waiting", batch_id)
 
     stream = stream_source(spark, _source(data_dir, "movie_ratings", source), max_files_per_trigger)
     run_available(for_each_batch(stream, handle), f"{work}/checkpoint")

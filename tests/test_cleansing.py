@@ -6,6 +6,7 @@ import pytest
 
 from reelframe.plans import cleansing as P
 from reelframe.plans import cleansing_sql as S
+from reelframe.sources.tables import read_table
 from tests.oracle import assert_matches
 
 CASES = [
@@ -30,3 +31,14 @@ def test_matches_sql_on_tiny(spark, tiny, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd(spark, odd, job, sql):
     assert_matches(job(spark, odd), odd, sql)
+
+
+def test_dropped_rows_are_kept_with_their_reason(spark, odd, tmp_path):
+    for job, raw in ((P.catalog_drop_reasons, "movie_meta"), (P.rating_drop_reasons, "movie_ratings")):
+        path = str(tmp_path / raw)
+        report = {r.reason: r.rows for r in job(spark, odd, path).collect()}
+        stored = spark.read.parquet(path)
+        assert {r.reason: r["count"] for r in stored.groupBy("reason").count().collect()} == {
+            reason: n for reason, n in report.items() if reason != "kept"
+        }
+        assert sum(report.values()) == read_table(spark, odd, raw).count()

@@ -163,6 +163,72 @@ def test_factors_do_not_depend_on_the_shuffle_settings(spark, planted):
     assert all(abs(a - b) < 1e-4 for x, y in zip(first, second) for a, b in zip(x, y))
 
 
+def test_similar_items_equal_brute_force(spark, planted):
+    ratings = planted[0]
+    model = M.fit_als(ratings)
+    vectors = {r.movieId: np.array(r.features, float) for r in M.item_vectors(model).collect()}
+    unit = {m: v / np.linalg.norm(v) for m, v in vectors.items()}
+    popular = {r.movieId for r in M.candidate_counts(ratings).where("n > 100").collect()}
+    got = {}
+    for r in sorted(M.similar_items(model, M.candidate_counts(ratings), k=5).collect(), key=lambda r: r["rank"]):
+        got.setdefault(r.movieId, []).append((r.similarId, r.similarity))
+    assert set(got) == set(vectors)
+    for movie, found in got.items():
+        best = sorted((unit[movie] @ unit[other] for other in popular - {movie}), reverse=True)[:5]
+        assert np.allclose([s for _, s in found], best, atol=1e-5)
+        assert all(other in popular and abs(unit[movie] @ unit[other] - s) < 1e-5 for other, s in found)
+
+
+def test_settings_are_compared_on_one_split(spark, planted):
+    ratings = planted[0]
+    found = M.compare_settings(ratings, ranks=(2, 4), regularisations=(0.01, 1.0)).collect()
+    assert len(found) == 4 and len({(r.trained, r.heldout, r.scored) for r in found}) == 1
+    assert found[0].trained + found[0].heldout == ratings.count() and 0 < found[0].scored <= found[0].heldout
+    assert [r.rmse for r in found if r.best] == [min(r.rmse for r in found)]
+    assert not any(r.best for r in M.compare_settings(ratings.limit(0), (2,), (0.1,)).collect())
+
+
+def test_model_jobs_on_tables(spark, small):
+    from reelframe.plans import cleansing, sessions
+    from reelframe.plans import recommending as R
+
+    catalog, ratings = R.cleansed(spark, small)
+    trained = {"user": {r.userId for r in ratings.collect()}, "item": {r.movieId for r in ratings.collect()}}
+    factors = R.fit_factors(spark, small).collect()
+    assert len(factors) == len({(r.side, r.id) for r in factors}) and all(len(r.features) == 10 for r in factors)
+    assert all({r.id for r in factors if r.side == side} == ids for side, ids in trained.items())
+
+    scored = R.score_pairs(spark, small).toPandas()
+    assert len(scored) == ratings.count()
+    assert ((scored.prediction - scored.rating) ** 2).mean() < scored.rating.var(ddof=0)
+
+    items = {r.id: np.array(r.features, float) for r in factors if r.side == "item"}
+    profiles = {}
+    for r in R.profiles(spark, small).collect():
+        if r.movieId in items:
+            profiles.setdefault(r.sessionId, []).append((items[r.movieId], r.rating))
+    folded = {r.sessionId: np.array(r.features) for r in R.fold_in_profile(spark, small).collect()}
+    assert set(folded) == set(profiles)
+    for session, rated in profiles.items():
+        y, r = np.array([v for v, _ in rated]), np.array([v for _, v in rated])
+        slope = y.T @ (y @ folded[session] - r) + 0.01 * len(r) * folded[session]
+        assert np.abs(slope).max() < 1e-2
+
+    session = R.busiest_session(R.profiles(spark, small))
+    counts = {r.movieId: r.n for r in M.candidate_counts(ratings).collect()}
+    for r in R.session_profile(spark, small, session).collect():
+        counts[r.movieId] = counts.get(r.movieId, 0) + 1
+    assert {r.movieId: r.n for r in R.candidate_items(spark, small).collect()} == {m: n for m, n in counts.items() if n > 100}
+
+    rated = {(r.sessionId, r.movieId) for r in sessions.latest_ratings(spark, small).collect()}
+    fresh = {(r.sessionId, r.movieId) for r in R.recommend_unrated(spark, small, k=5).collect()}
+    assert fresh and not fresh & rated
+
+    single = [tuple(r) for r in cleansing.dedupe_catalog(spark, small).collect()]
+    full = {tuple(r) for r in catalog.collect()}
+    assert set(single) <= full and sorted(r[0] for r in single) == sorted({r[0] for r in full})
+
+
 def test_delimited_recommendations_follow_their_catalog(spark, small):
     from reelframe.plans import recommending as R
 

@@ -89,10 +89,46 @@ def test_next_pages_never_repeat_and_exhaust_the_catalog(spark):
         got = [r.movieId for r in page.collect()]
         assert not set(got) & set(seen)
         seen += got
-        shown = spark.createDataFrame(pages.record_pages(page, shown).collect(), shown.schema)
+        shown = spark.createDataFrame(shown.collect() + pages.offered_rows(page, shown).collect(), shown.schema)
     assert sorted(seen) == list(range(45))
 
 
+def test_requests_share_out_the_unseen_movies(spark):
+    # made-up data: 45 movies, of which session s was shown 20; n is a new session
+    catalog = spark.createDataFrame([(i, 2000, f"t{i}") for i in range(45)], CATALOG_SCHEMA)
+    shown = spark.createDataFrame([(k, "s", k) for k in range(20)], "seq BIGINT, session_id STRING, movie_id BIGINT")
+    requests = [(1, "s", False), (2, "n", True), (3, "s", False), (4, "s", False)]
+    asked = spark.createDataFrame(requests, "requestId BIGINT, sessionId STRING, isNew BOOLEAN")
+    got = {r.requestId: r for r in M.request_pages(catalog, asked, shown, 20, 3).collect()}
+    assert {k: (r.unseen, r.offered, len(r.movieIds)) for k, r in got.items()} == {
+        1: (25, 20, 20), 2: (45, 20, 20), 3: (5, 5, 5), 4: (0, 0, 0)
+    }
+    assert sorted(got[1].movieIds + got[3].movieIds) == list(range(20, 45))
+    assert M.request_pages(catalog, asked.limit(0), shown).count() == 0
+    assert [r.offered for r in M.request_pages(catalog.limit(0), asked, shown).collect()] == [0] * 4
+
+
+def test_answered_requests_are_stored_once(spark, odd, tmp_path):
+    first = rows(pages.request_pages(spark, odd, store_dir=str(tmp_path)).selectExpr("requestId", "sessionId", "unseen", "string(movieIds)"))
+    stored = lambda name: rows(spark.read.parquet(str(tmp_path / name)))
+    offered, opened = stored("offered_movies"), stored("opened_sessions")
+    assert sum(offered.values()) > 0 and max(Counter((s, m) for _, s, m in offered).values()) == 1
+    assert {s for s, _ in opened} == {s for _, s, _, _ in first if s and s.startswith("new-")}
+    again = rows(pages.request_pages(spark, odd, store_dir=str(tmp_path)).selectExpr("requestId", "sessionId", "unseen", "string(movieIds)"))
+    assert again == first and stored("offered_movies") == offered and stored("opened_sessions") == opened
+
+
+def test_offered_pages_are_stored_once_and_go_on(spark, tiny, tmp_path):
+    path = str(tmp_path / "offered")
+    pairs = lambda page: {(r.sessionId, r.movieId) for r in pages.next_pages(spark, tiny, 2, page=page, offered_path=path).collect()}
+    first = pairs(1)
+    assert first == pairs(1) and spark.read.parquet(path).count() == len(first) > 0
+    second = pairs(2)
+    assert not first & second
+    stored = spark.read.parquet(path)
+    assert stored.count() == len(first) + len(second) == stored.select("seq").distinct().count()
+
+
 def test_catalog_records_round_trip(spark, odd):
     catalog = cleansing.csv_catalog(spark, odd)
     back = Counter(

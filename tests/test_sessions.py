@@ -55,3 +55,10 @@ def test_resolved_sessions_are_new_exactly_when_unknown(spark, odd):
             assert r.sessionId == given
     again = {(r.requestId, r.sessionId) for r in P.resolve_sessions(spark, odd).collect()}
     assert again == {(r.requestId, r.sessionId) for r in rows}
+
+
+def test_new_sessions_are_recorded_once(spark, odd, tmp_path):
+    path = str(tmp_path / "opened")
+    resolved = [P.resolve_sessions(spark, odd, path) for _ in range(2)][0]
+    stored = [r.session_id for r in spark.read.parquet(path).collect()]
+    assert len(stored) == len(set(stored)) and set(stored) == {r.sessionId for r in resolved.where("isNew").collect()}
