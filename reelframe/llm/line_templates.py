@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.llm.lines import keyed, row_key, signatures, without_lines
+from reelframe.llm.lines import keyed, row_key, signatures, spread_join, without_lines
 from reelframe.llm.words import SPACED, combine, mix, signed, slices, split_words
 from reelframe.runtime import default_parallelism, materialize
 
@@ -137,7 +137,7 @@ def recurring_lines(docs: DataFrame, likeness: float = 0.8, long_line: int = 20,
         .where(F.col("documents") >= enough)
         .select("template", "first")
     )
-    return found.join(recurring, "template").where("signature != first").select("row_key", "line", "template").distinct()
+    return spread_join(found, recurring, ["template"]).where("signature != first").select("row_key", "line", "template").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, **limits) -> DataFrame:
