@@ -34,12 +34,17 @@ FORM = [
     (10, "b", 5, 1.0, 30),
     (11, "c", 5, 2.0, 50),
     (12, "a", 2, 3.0, 30),
+    (13, "a", 1, 2.0, 60),
+    (14, "a", 4, 5.0, 200),
+    (15, "a", 3, 9.0, 239),
 ]
-# Asks at and between the moments values change, one per (id, session, minute).
+# Asks at and between the moments values change, on both sides of full hours, and in hours without
+# a change: one per (id, session, minute).
 ASKS = [
     (100, "a", -1), (101, "a", 0), (102, "a", 5), (103, "a", 8), (104, "a", 9), (105, "a", 10),
     (106, "a", 20), (107, "a", 25), (108, "a", 30), (109, "b", 1), (110, "b", 2), (111, "b", 40),
     (112, "c", 10), (113, "c", 50), (114, "a", 10),
+    (115, "a", 59), (116, "a", 60), (117, "a", 130), (118, "a", 199), (119, "a", 239), (120, "a", 240), (121, "b", 500),
 ]
 
 
@@ -68,7 +73,8 @@ def test_as_of_fold_in_equals_brute_force(spark, item_table):
     items = spark.createDataFrame(
         [(m, [float(v) for v in y]) for m, y in item_table.items()], "movieId BIGINT, features ARRAY<FLOAT>"
     )
-    got = {r.askId: np.array(r.features) for r in M.fold_in_as_of(versions, asks, items, rank=RANK).collect()}
+    rows = M.fold_in_as_of(versions, asks, items, rank=RANK).collect()
+    got = {r.askId: np.array(r.features) for r in rows}
 
     want = {}
     for ask_id, session, minute in ASKS:
@@ -82,6 +88,10 @@ def test_as_of_fold_in_equals_brute_force(spark, item_table):
     assert set(got) == set(want)
     for ask_id, x in want.items():
         assert np.max(np.abs(got[ask_id] - x)) < 1e-6, ask_id
+    same_as = {r.askId: r.sameAs for r in rows}
+    assert {a: same_as[a] for a in (105, 114, 116, 117, 118, 119, 120, 121)} == {
+        105: 105, 114: 105, 116: 116, 117: 116, 118: 116, 119: 119, 120: 119, 121: 111,
+    }
 
 
 def test_versions_cover_each_moment_once(spark):
@@ -90,7 +100,7 @@ def test_versions_cover_each_moment_once(spark):
         "seq BIGINT, sessionId STRING, movieId BIGINT, rating DOUBLE, sent_at TIMESTAMP",
     )
     versions = M.rating_versions(form).collect()
-    for minute in range(-1, 60):
+    for minute in [*range(-1, 62), 199, 200, 239]:
         for session in ("a", "b", "c"):
             live = {}
             for v in versions:
