@@ -10,9 +10,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_to_release: ContextVar[list[str] | None] = ContextVar("_to_release", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up if it is missing."""
@@ -34,7 +39,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    if (folders := _to_release.get()) is not None:
+        folders.append(path)
+    return path
+
+
+@contextmanager
+def intermediates_released(spark: SparkSession) -> Iterator[None]:
+    """Delete the folders that jobs called in this block make under the checkpoint root, once it ends.
+
+    These hold intermediate tables, and output for which a job was given no
+    path. Results are read from those folders, so store them inside the block. Folders
+    that other threads make, or that were made earlier, stay.
+    """
+    folders: list[str] = []
+    token = _to_release.set(folders)
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def default_parallelism(spark: SparkSession) -> int:
