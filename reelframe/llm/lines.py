@@ -34,7 +34,7 @@ def spread_join(rows: DataFrame, few: DataFrame, keys: list[str], parts: int = 3
 
     Rows of one key, told apart by their row_key, go to up to ``parts`` tasks, and each row of ``few`` to all of these.
     """
-    copied = few.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).cast("long"))
+    copied = few.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
     return rows.withColumn("part", F.pmod("row_key", F.lit(parts))).join(copied, [*keys, "part"]).drop("part")
 
 
