@@ -7,6 +7,8 @@ template that recurs across documents is dropped from all but the first.
 
 The tree is not built in one place: its path is the shuffle key, so leaves are
 parsed side by side, and equal lines reach a leaf once however often they occur.
+A leaf may still hold very many different lines, so it is parsed in shares, whose
+templates are then parsed like lines.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.llm.lines import keyed, row_key, signatures, spread_join, without_lines
@@ -24,6 +26,7 @@ from reelframe.runtime import default_parallelism, materialize
 
 FIELD = np.uint64(0x5F1E1D)
 LEADING = 3
+SHARES = 16
 DIGIT = np.isin(np.arange(256), list(b"0123456789"))
 
 LINES = "row_key long, signature long, line int, n_words int, leaf long, line_hash long, tokens binary"
@@ -65,46 +68,69 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def leaf_templates(lines: np.ndarray, likeness: float) -> np.ndarray:
+def leaf_templates(lines: np.ndarray, likeness: float) -> tuple[np.ndarray, np.ndarray]:
     """Assign each row of tokens to the template it agrees with best, in at least the share ``likeness`` of its fixed places.
 
     A place where a template's lines differ becomes a variable field. At least
     half of the places stay fixed, so a template never drifts far from its
-    first line. Returns the number of each row's template.
+    first line. A token 0 is a variable field already. Returns the number of
+    each row's template, and the templates with 0 in their variable fields.
     """
+    known = lines != 0
     found = np.empty(len(lines), np.int64)
     fixed = np.zeros((0, lines.shape[1]), bool)
     heads: list[int] = []
     for k, line in enumerate(lines):
-        agree = (lines[heads] == line) & fixed
-        share = np.where(agree.mean(axis=1) >= 0.5, agree.sum(axis=1) / np.maximum(fixed.sum(axis=1), 1), 0)
+        both = fixed & known[k]
+        agree = (lines[heads] == line) & both
+        share = np.where(agree.mean(axis=1) >= 0.5, agree.sum(axis=1) / np.maximum(both.sum(axis=1), 1), 0)
         if len(share) and share.max() >= likeness:
             found[k] = best = int(share.argmax())
             fixed[best] = agree[best]
         else:
             found[k] = len(heads)
             heads.append(k)
-            fixed = np.vstack([fixed, np.ones((1, lines.shape[1]), bool)])
-    return found
+            fixed = np.vstack([fixed, known[k : k + 1]])
+    return found, np.where(fixed, lines[heads], 0).astype(lines.dtype)
 
 
 def _leaves(likeness: float):
     def templates(group: pa.Table) -> pa.Table:
-        """Templates of all leaves of one part; a template is named by its first line's hash."""
-        leaf, hashes = group["leaf"].to_numpy(), group["line_hash"].to_numpy()
+        """Template of every line; it is named by its first line's hash, and that line's row holds its tokens."""
+        place, hashes = group["place"].to_numpy(), group["line_hash"].to_numpy()
         tokens = group["tokens"].to_pylist()
-        order = np.lexsort((hashes, leaf))
-        named = np.empty_like(hashes)
-        for rows in np.split(order, np.flatnonzero(np.diff(leaf[order])) + 1):
-            matrix = np.stack([np.frombuffer(tokens[k], "<u2") for k in rows])
-            found = leaf_templates(matrix, likeness)
+        order = np.lexsort((hashes, place))
+        named, general = np.empty_like(hashes), [None] * len(hashes)
+        for rows in np.split(order, np.flatnonzero(np.diff(place[order])) + 1):
+            found, heads = leaf_templates(np.stack([np.frombuffer(tokens[k], "<u2") for k in rows]), likeness)
             _, first = np.unique(found, return_index=True)
             named[rows] = hashes[rows][first][found]
-        return pa.table({"line_hash": group["line_hash"], "template": pa.array(named)})
+            for k, head in zip(rows[first], heads):
+                general[k] = head.tobytes()
+        return pa.table(
+            {"leaf": group["leaf"], "line_hash": group["line_hash"], "template": pa.array(named), "tokens": pa.array(general, pa.binary())}
+        )
 
     return templates
 
 
+def line_templates(lines: DataFrame, likeness: float) -> DataFrame:
+    """Template of each different line (leaf, line_hash, tokens) of the tree: line_hash, template."""
+    parts = 4 * default_parallelism(lines.sparkSession)
+
+    def parsed(rows: DataFrame, place: Column) -> DataFrame:
+        rows = rows.select("leaf", "line_hash", "tokens", place.alias("place"))
+        part = F.pmod(F.xxhash64("place"), F.lit(parts)).alias("part")
+        return rows.groupBy(part).applyInArrow(_leaves(likeness), "leaf long, line_hash long, template long, tokens binary")
+
+    shares = materialize(parsed(lines, F.xxhash64("leaf", F.pmod("line_hash", F.lit(SHARES)))), "leaf-shares")
+    whole = parsed(shares.where("tokens IS NOT NULL"), F.col("leaf"))
+    whole = whole.select(F.col("line_hash").alias("template"), F.col("template").alias("whole"))
+    return spread_join(shares.select("line_hash", "template"), whole, ["template"], by="line_hash").select(
+        "line_hash", F.col("whole").alias("template")
+    )
+
+
 def recurring_lines(docs: DataFrame, likeness: float = 0.8, long_line: int = 20, long_documents: int = 2, short_documents: int = 10) -> DataFrame:
     """Lines to drop because their template recurs across documents: row_key, line, template.
 
@@ -124,8 +150,7 @@ def recurring_lines(docs: DataFrame, likeness: float = 0.8, long_line: int = 20,
         .select("leaf")
     )
     several = lines.groupBy("leaf", "line_hash").agg(F.first("tokens").alias("tokens")).join(mixed, "leaf")
-    part = F.pmod("leaf", F.lit(4 * default_parallelism(docs.sparkSession)))
-    named = several.groupBy(part.alias("part")).applyInArrow(_leaves(likeness), "line_hash long, template long")
+    named = line_templates(several, likeness)
     found = lines.select("row_key", "signature", "line", "n_words", "line_hash").join(named, "line_hash", "left")
     found = materialize(found.withColumn("template", F.coalesce("template", "line_hash")).drop("line_hash"), "line-templates")
     enough = F.when(F.col("n_words") >= long_line, long_documents).otherwise(short_documents)

@@ -29,13 +29,13 @@ def keyed(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(row_key(*columns).alias("row_key"), F.struct("*").alias("doc"))
 
 
-def spread_join(rows: DataFrame, few: DataFrame, keys: list[str], parts: int = 32) -> DataFrame:
+def spread_join(rows: DataFrame, few: DataFrame, keys: list[str], by: str = "row_key", parts: int = 32) -> DataFrame:
     """Inner join of rows with a small table of distinct keys, where one key may hold a large share of all rows.
 
-    Rows of one key, told apart by their row_key, go to up to ``parts`` tasks, and each row of ``few`` to all of these.
+    Rows of one key, told apart by the hash column ``by``, go to up to ``parts`` tasks, and each row of ``few`` to all of these.
     """
     copied = few.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
-    return rows.withColumn("part", F.pmod("row_key", F.lit(parts))).join(copied, [*keys, "part"]).drop("part")
+    return rows.withColumn("part", F.pmod(by, F.lit(parts))).join(copied, [*keys, "part"]).drop("part")
 
 
 def without_lines(rows: DataFrame, dropped: DataFrame) -> DataFrame:
