@@ -249,7 +249,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, rec
     similar ones almost surely, and every link found is exact.
 
     ``docs`` has doc_id and text; other columns are ignored. Returns one row per
-    row of ``docs``: row_key, doc_id, class_id, n_links. A text without words is
+    row of ``docs``: row_key, doc_id, class_id, n_links, and first_key, the
+    row_key of the class's first document, which tells classes apart even where
+    ids repeat or are missing. A text without words is
     like no other and is a class of its own. Rows that repeat an id or have none
     take part like any others; where a whole class has no id, its class_id is
     null.
@@ -259,7 +261,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, rec
     own = (
         sets.where("content != 0")
         .groupBy("content")
-        .agg(F.count("*").alias("copies"), F.min("row_key").alias("row_key"), F.min("doc_id").alias("least_id"), F.min("leaves").alias("leaves"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first"),
+            F.min("leaves").alias("leaves"),
+        )
+        .withColumn("row_key", F.col("first.row_key"))
     )
     own = materialize(own, "contents")
     reached = own.select("content", F.explode(F.array_distinct("leaves")).alias("leaf"))
@@ -293,14 +300,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, rec
     classes = connected_classes(compared.select(F.col("content").alias("a"), F.col("joined").alias("b")))
     links = compared.groupBy("content").agg(F.sum("links").alias("links"))
     named = own.join(classes.withColumnRenamed("member", "content"), "content", "left").withColumn("class", F.coalesce("class", "content"))
-    least = named.groupBy("class").agg(F.min("least_id").alias("class_id"))
+    least = named.groupBy("class").agg(F.min("first").alias("least"))
+    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     result = (
         named.join(least, "class")
         .join(links, "content", "left")
-        .select("content", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+        .select("content", F.col("least.doc_id").alias("class_id"), n_links.alias("n_links"), F.col("least.row_key").alias("first_key"))
     )
     worded = sets.where("content != 0").select("row_key", "doc_id", "content").join(result, "content").drop("content")
-    return worded.unionAll(sets.where("content = 0").select("row_key", "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long")))
+    alone = sets.where("content = 0").select("row_key", "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long"), "row_key")
+    return worded.unionAll(alone)
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:

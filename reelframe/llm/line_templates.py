@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.llm.lines import keyed, row_key, signatures, spread_join, without_lines
+from reelframe.llm.chosen_path import near_duplicates
+from reelframe.llm.lines import keyed, row_key, spread_join, without_lines
 from reelframe.llm.words import SPACED, combine, mix, signed, slices, split_words
 from reelframe.runtime import default_parallelism, materialize
 
@@ -29,7 +30,7 @@ LEADING = 3
 SHARES = 16
 DIGIT = np.isin(np.arange(256), list(b"0123456789"))
 
-LINES = "row_key long, signature long, line int, n_words int, leaf long, line_hash long, tokens binary"
+LINES = "row_key long, line int, n_words int, leaf long, line_hash long, tokens binary"
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +58,6 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch["row_key"].take(pa.array(rows)),
-                pa.array(signed(signatures(words))[rows]),
                 pa.array(number[first], pa.int32()),
                 pa.array(sizes, pa.int32()),
                 pa.array(signed(leaf)),
@@ -137,8 +137,9 @@ def recurring_lines(docs: DataFrame, likeness: float = 0.8, long_line: int = 20,
     Tokens with a digit are variable from the start; case and spacing do not
     count. A template of at least ``long_line`` tokens recurs from
     ``long_documents`` different documents on, a shorter one, which may turn up
-    by chance, from ``short_documents`` on. Copies of one document count as one
-    and keep their lines together. ``row_key`` is that of (doc_id, text);
+    by chance, from ``short_documents`` on. A class of near duplicates counts as
+    one document and keeps its lines together, so that it can be recognised and
+    reduced as a whole. ``row_key`` is that of (doc_id, text);
     documents that are null or without words have no lines.
     """
     rows = docs.select(row_key("doc_id", "text").alias("row_key"), "text")
@@ -151,18 +152,26 @@ def recurring_lines(docs: DataFrame, likeness: float = 0.8, long_line: int = 20,
     )
     several = lines.groupBy("leaf", "line_hash").agg(F.first("tokens").alias("tokens")).join(mixed, "leaf")
     named = line_templates(several, likeness)
-    found = lines.select("row_key", "signature", "line", "n_words", "line_hash").join(named, "line_hash", "left")
+    found = lines.select("row_key", "line", "n_words", "line_hash").join(named, "line_hash", "left")
     found = materialize(found.withColumn("template", F.coalesce("template", "line_hash")).drop("line_hash"), "line-templates")
     enough = F.when(F.col("n_words") >= long_line, long_documents).otherwise(short_documents)
-    recurring = (
-        found.groupBy("template", "n_words", "signature")
-        .agg(F.count("*"))
-        .groupBy("template", "n_words")
-        .agg(F.count("*").alias("documents"), F.min("signature").alias("first"))
-        .where(F.col("documents") >= enough)
-        .select("template", "first")
-    )
-    return spread_join(found, recurring, ["template"]).where("signature != first").select("row_key", "line", "template").distinct()
+
+    def recurring(rows: DataFrame, document: str) -> DataFrame:
+        return (
+            rows.groupBy("template", "n_words", document)
+            .agg(F.count("*"))
+            .groupBy("template", "n_words")
+            .agg(F.count("*").alias("documents"), F.min(document).alias("first"))
+            .where(F.col("documents") >= enough)
+            .select("template", "first")
+        )
+
+    # A template in too few rows is in too few classes: only the lines of the others need their document's class.
+    several_rows = spread_join(found, recurring(found, "row_key").select("template"), ["template"])
+    classes = near_duplicates(docs).select("row_key", "first_key").distinct()
+    classed = materialize(several_rows.join(classes, "row_key"), "recurring-lines")
+    lost = spread_join(classed, recurring(classed, "first_key"), ["template"]).where("first_key != first")
+    return lost.select("row_key", "line", "template").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, **limits) -> DataFrame:
