@@ -3,7 +3,7 @@
 Boilerplate shows itself by recurring: a line that many different documents of
 one host carry is removed, and a document that loses most of its words this way
 is rejected. Copies of one document also share their lines, but say nothing
-about boilerplate, so documents are counted by a signature that copies share.
+about boilerplate, so each class of near duplicates counts as one document.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.llm.lines import PLAIN, keyed, row_key, signatures, without_lines
-from reelframe.llm.words import CASED, combine, signed, slices, split_words
+from reelframe.llm.chosen_path import near_duplicates
+from reelframe.llm.lines import PLAIN, keyed, row_key, spread_join, without_lines
+from reelframe.llm.words import CASED, combine, slices, split_words
 from reelframe.runtime import materialize
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -26,8 +27,8 @@ NUMBER = re.compile(b"0+")
 BLANK = " \t\n\v\f\r"
 
 MEASURES = (
-    "row_key long, doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-    "n_repeat_words long, signature long, line_hash array<long>, line_words array<int>"
+    "row_key long, text_key long, doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+    "n_repeat_words long, line_hash array<long>, line_words array<int>"
 )
 
 
@@ -61,6 +62,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch["row_key"],
+                batch["text_key"],
                 batch["doc_id"],
                 batch["host"],
                 pa.array(words.per_text(), pa.int64()),
@@ -68,7 +70,6 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(symbols),
                 pa.array(repeats, pa.int64()),
                 pa.array(_repeated_words(words)),
-                pa.array(signed(signatures(words))),
                 pa.array(hashes, pa.list_(pa.int64())),
                 pa.array(sizes, pa.list_(pa.int32())),
             ],
@@ -77,14 +78,14 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def line_verdicts(
-    docs: DataFrame, host: str = "source", max_documents: int = 10, spread: float = 0.25, max_removed: float = 0.5
+    docs: DataFrame, host: str = "source", max_documents: int = 10, max_removed: float = 0.5
 ) -> DataFrame:
     """Text measures, recurring lines and verdict of every document.
 
     A line is compared without case, spacing and the values of numbers. It is removed from a
-    host's documents if more than ``max_documents`` different ones carry it and
-    these are at least the share ``spread`` of all that do; in a group of
-    copies they are far fewer. A document is depleted if more than the share
+    host's documents if more than ``max_documents`` different ones carry it,
+    however often each does. A class of near duplicates is one document, however
+    many copies it has. A document is depleted if more than the share
     ``max_removed`` of its words goes. It is also rejected (base_failed) with
     under 10 words, or with over a fifth of its words in repeated five-word runs.
 
@@ -95,24 +96,29 @@ def line_verdicts(
     a null host is a host of its own; ids may be null or repeat.
     """
     rows = docs.select(
-        row_key("doc_id", host, "text").alias("row_key"), F.col("doc_id").cast("long"), F.col(host).cast("string").alias("host"), "text"
+        row_key("doc_id", host, "text").alias("row_key"),
+        row_key("doc_id", "text").alias("text_key"),
+        F.col("doc_id").cast("long"),
+        F.col(host).cast("string").alias("host"),
+        "text",
     )
     measured = materialize(rows.mapInArrow(_measure, MEASURES), "line-measures")
     lines = (
-        measured.select("row_key", F.coalesce("host", F.lit("")).alias("host"), "signature", F.posexplode(F.arrays_zip("line_hash", "line_words")))
+        measured.select("row_key", "text_key", F.coalesce("host", F.lit("")).alias("host"), F.posexplode(F.arrays_zip("line_hash", "line_words")))
         .where(F.col("col.line_words") > 0)
-        .select("row_key", "host", "signature", F.col("pos").alias("line"), "col.*")
-    )
-    frequent = (
-        lines.groupBy("host", "line_hash", "signature")
-        .agg(F.count("*").alias("carriers"))
-        .groupBy("host", "line_hash")
-        .agg(F.count("*").alias("different"), F.sum("carriers").alias("carriers"))
-        .where((F.col("different") > max_documents) & (F.col("different") >= spread * F.col("carriers")))
-        .select("host", "line_hash")
+        .select("row_key", "text_key", "host", F.col("pos").alias("line"), "col.*")
     )
+
+    def frequent(rows: DataFrame, document: str) -> DataFrame:
+        carriers = rows.groupBy("host", "line_hash", document).agg(F.count("*")).groupBy("host", "line_hash").agg(F.count("*").alias("documents"))
+        return carriers.where(F.col("documents") > max_documents).select("host", "line_hash")
+
+    # A line in too few texts is in too few classes: only the others need their documents' classes.
+    common = materialize(spread_join(lines, frequent(lines, "text_key"), ["host", "line_hash"]), "common-lines")
+    classes = near_duplicates(docs).select(F.col("row_key").alias("text_key"), "first_key").distinct()
+    classed = common.select("host", "line_hash", "text_key").distinct().join(classes, "text_key")
     removed = (
-        lines.join(frequent, ["host", "line_hash"])
+        spread_join(common, frequent(classed, "first_key"), ["host", "line_hash"])
         .groupBy("row_key", "line")
         .agg(F.first("line_words").alias("words"))
         .groupBy("row_key")
@@ -120,7 +126,7 @@ def line_verdicts(
     )
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (
-        measured.drop("host", "signature", "line_hash", "line_words")
+        measured.drop("text_key", "host", "line_hash", "line_words")
         .join(removed, "row_key", "left")
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)).cast("long"))
         .withColumn("base_failed", base_failed)

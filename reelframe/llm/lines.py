@@ -1,24 +1,16 @@
-"""Helpers for operators that judge the lines of documents: signatures, line removal, row keys."""
+"""Helpers for operators that judge the lines of documents: line removal, row keys."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.llm.words import Words, combine
-
 #: A-Z to a-z, digits to 0 and every ASCII blank but the line break to a space.
 PLAIN = bytes(
     b + 32 if 65 <= b <= 90 else 48 if 48 <= b <= 57 else 32 if b in (9, 11, 12, 13) else b for b in range(256)
 )
 
 
-def signatures(words: Words) -> np.ndarray:
-    """A value that copies and near copies of a text mostly share, and texts with one common passage rarely do."""
-    return combine(words.smallest(5, 1), words.smallest(5, 2))
-
-
 def row_key(*columns: str) -> Column:
     """A key of a row's content: rows that repeat in full share it, and so get the same result once."""
     return F.xxhash64(*columns)

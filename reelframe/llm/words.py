@@ -79,20 +79,6 @@ class Words:
         return hashes[first], first
 
 
-    def smallest(self, size: int, seed: int) -> np.ndarray:
-        """For each text the smallest hash of its word runs under one hash function; 0 without words.
-
-        Texts that share most of their runs mostly share this value too.
-        """
-        hashes, first = self.windows(size)
-        texts = len(self.offsets) - 1
-        least = np.full(texts, np.iinfo(np.uint64).max, np.uint64)
-        np.minimum.at(least, self.rows[first], mix(hashes ^ np.uint64(seed)))
-        short = np.isin(self.rows, np.flatnonzero(self.per_text() < size))
-        np.minimum.at(least, self.rows[short], mix(self.hashes[short] ^ np.uint64(seed)))
-        return np.where(self.per_text() > 0, least, np.uint64(0))
-
-
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and where each text begins and ends; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
