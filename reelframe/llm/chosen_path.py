@@ -315,9 +315,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, rec
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """One document of each class of near duplicates, the one with the smallest id, with all its columns.
 
-    Rows that repeat this id with the same text are the same document and stay
-    together, as do documents without an id that resemble none with one.
+    Where rows with different texts share this id, or none has an id, one of them
+    stays. Rows that repeat both id and text are one document.
     """
-    found = near_duplicates(docs, **options)
-    gone = found.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select("row_key").distinct()
-    return keyed(docs, "doc_id", "text").join(gone, "row_key", "left_anti").select("doc.*")
+    gone = near_duplicates(docs, **options).where("row_key != first_key").select("row_key").distinct()
+    return keyed(docs, "doc_id", "text").join(gone, "row_key", "left_anti").dropDuplicates(["row_key"]).select("doc.*")
