@@ -6,6 +6,10 @@ returns one row per document, page or piece.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,8 @@ from reelframe.llm import (
     packing,
     page_difference,
     piece_counts,
+    prefix_tree,
+    ranked_search,
     url_filter,
     winnowing,
 )
@@ -112,3 +118,48 @@ def recurring_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(pages: DataFrame, blocked_urls: DataFrame) -> DataFrame:
     """Verdict on every page by section rules and a list of blocked URLs."""
     return url_filter.url_verdicts(pages, blocked_urls, SECTION_RULES)
+
+
+def listed_digests(ends: DataFrame) -> DataFrame:
+    """SHA-256 of each node's conversation ids, ascending and joined by commas.
+
+    Ids are joined in small blocks first; these are then hashed one after another, so no list is ever held whole.
+    """
+    blocks = ends.groupBy("a", "b", F.shiftright("conv_id", 12).alias("block")).agg(
+        F.array_join(F.array_sort(F.collect_list("conv_id")), ",").alias("ids")
+    )
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, digest = None, None
+        row = lambda: pa.RecordBatch.from_pydict({"a": [node[0]], "b": [node[1]], "ends_sha256": [digest.hexdigest()]})
+        for batch in batches:
+            done = {"a": [], "b": [], "ends_sha256": []}
+            for a, b, ids in zip(*(batch[c].to_pylist() for c in ("a", "b", "ids"))):
+                if (a, b) == node:
+                    digest.update(b"," + ids.encode())
+                    continue
+                if node:
+                    for name, value in zip(done, (*node, digest.hexdigest())):
+                        done[name].append(value)
+                node, digest = (a, b), hashlib.sha256(ids.encode())
+            yield pa.RecordBatch.from_pydict(done, pa.schema([("a", pa.int64()), ("b", pa.int64()), ("ends_sha256", pa.string())]))
+        if node:
+            yield row()
+
+    ordered = blocks.repartition("a", "b").sortWithinPartitions("a", "b", "block")
+    return ordered.mapInArrow(digests, "a long, b long, ends_sha256 string")
+
+
+def start_tree(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every distinct start of a conversation: who shares it, its place in the tree, and what sharing it saves."""
+    nodes, ends = prefix_tree.conversation_starts(turns, conversations)
+    none = hashlib.sha256(b"").hexdigest()
+    return nodes.join(listed_digests(ends), ["a", "b"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"), F.coalesce("ends_sha256", F.lit(none)).alias("ends_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match the terms of each benchmark item best."""
+    return ranked_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
