@@ -24,6 +24,7 @@ from reelframe.llm import (
     piece_counts,
     prefix_tree,
     ranked_search,
+    suffix_array,
     url_filter,
     winnowing,
 )
@@ -163,3 +164,12 @@ def start_tree(turns: DataFrame, conversations: DataFrame | None = None) -> Data
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that match the terms of each benchmark item best."""
     return ranked_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 or more bytes that an earlier one has."""
+    left = suffix_array.without_repeats(read_table(spark, data_dir, "documents"))
+    return left.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
