@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +31,9 @@ from reelframe.llm.lines import row_key
 from reelframe.llm.words import lists, mix, slices, text_bytes
 
 GRAM = 20  # bytes of the runs whose smallest hash is a string's key
-CHUNK = 8 << 20  # bytes of text in a chunk
-RANGE = 32 << 20  # bytes of text whose keys fall into one range, on average
+CHUNK = 4 << 20  # bytes of text in a chunk
+RANGE = 16 << 20  # bytes of text whose keys fall into one range, on average
+SORTED = 1 << 20  # bytes of stretches whose suffixes are sorted at a time; those of one key stay together
 NO_ID = np.iinfo(np.int64).max
 
 KEYS = "bucket int, keys binary, places binary"
@@ -141,6 +143,31 @@ def earliest_owners(texts: list[bytes], owners: np.ndarray, length: int) -> list
     return [found[b : b + s - length + 1] for b, s in zip(begins, sizes)]
 
 
+def repeated_spans(texts: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans of the texts made of strings that a text of a smaller owner has too: text, begin and end."""
+    found = earliest_owners(texts, owners, length)
+    sizes = [len(f) for f in found]
+    text = np.repeat(np.arange(len(texts)), sizes)
+    at = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    hit = np.concatenate(found) < owners[text]
+    opens = np.flatnonzero(hit & ((at == 0) | ~np.append(False, hit[:-1])))
+    shuts = np.flatnonzero(hit & (np.append(at[1:] == 0, True) | ~np.append(hit[1:], False)))
+    return text[opens], at[opens], at[shuts] + length
+
+
+def unlike_texts(keys: np.ndarray, texts: pa.Array) -> Iterator[np.ndarray]:
+    """Places of the texts that have a key in common with a different text, in portions that hold all texts of a key."""
+    order = np.argsort(keys, kind="stable")
+    new = np.append(True, keys[order][1:] != keys[order][:-1])
+    sizes = pc.binary_length(texts).to_numpy()[order].astype(np.int64)
+    several = ~(new & np.append(new[1:], True))
+    order, new, sizes = order[several], new[several], sizes[several]
+    begins = np.flatnonzero(new)
+    before = (np.cumsum(sizes) - sizes)[begins]
+    cuts = begins[np.flatnonzero(np.append(True, before[1:] // SORTED != before[:-1] // SORTED)[: len(begins)])]
+    yield from (order[i:j] for i, j in zip(cuts, np.append(cuts[1:], len(order))))
+
+
 def _ranges(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Bounds of each range of keys among sorted keys."""
     return np.append(np.searchsorted(keys, np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)), len(keys))
@@ -270,25 +297,17 @@ def _repeated(length: int, chunks: int):
             rows.append(row[later])
             starts.append(start[later])
             ends.append(start[later] + sizes[later])
-            _, group, members = np.unique(key_of, return_inverse=True, return_counts=True)
-            unlike = np.flatnonzero(members[group] > 1)  # texts that share strings at most in part
-            if len(unlike):
-                owners = earliest_owners(texts.take(pa.array(unlike)).to_pylist(), least[unlike], length)
-                covered, text, at = np.concatenate(owners), np.repeat(unlike, [len(o) for o in owners]), np.concatenate([np.arange(len(o)) for o in owners])
-                hit = covered < least[text]
-                edge = np.append(True, text[1:] != text[:-1])
-                opens = np.flatnonzero(hit & (edge | ~np.append(False, hit[:-1])))
-                shuts = np.flatnonzero(hit & (np.append(edge[1:], True) | ~np.append(hit[1:], False)))
-                # every document that holds the text first, by each of its spans
-                holders = np.flatnonzero(~later)
-                holders = holders[np.argsort(same[holders], kind="stable")]
-                low, high = (np.searchsorted(same[holders], text[opens], side=s) for s in ("left", "right"))
+            holders = np.flatnonzero(~later)  # every document that holds its text first
+            holders = holders[np.argsort(same[holders], kind="stable")]
+            for some in unlike_texts(key_of, texts):
+                text, low_at, high_at = repeated_spans(texts.take(pa.array(some)).to_pylist(), least[some], length)
+                low, high = (np.searchsorted(same[holders], some[text], side=s) for s in ("left", "right"))
                 times = high - low
-                span = np.repeat(np.arange(len(opens)), times)
+                span = np.repeat(np.arange(len(text)), times)
                 who = holders[np.repeat(low - (np.cumsum(times) - times), times) + np.arange(times.sum())]
                 rows.append(row[who])
-                starts.append(start[who] + at[opens][span])
-                ends.append(start[who] + at[shuts][span] + length)
+                starts.append(start[who] + low_at[span])
+                ends.append(start[who] + high_at[span])
         row, start, end = np.concatenate(rows), np.concatenate(starts), np.concatenate(ends)
         chunk = row % chunks
         order = np.lexsort((start, row, chunk))
@@ -312,10 +331,10 @@ def _remove(name: tuple, docs: pa.Table, spans: pa.Table) -> pa.Table:
     times = high - low  # a repeated row has the spans of its twin
     which = np.repeat(np.arange(len(row)), times)
     doc = order[np.repeat(low - (np.cumsum(times) - times), times) + np.arange(times.sum())]
-    depth = np.zeros(len(raw) + 1, np.int64)
+    depth = np.zeros(len(raw) + 1, np.int32)
     np.add.at(depth, offsets[doc] + start[which], 1)
     np.add.at(depth, offsets[doc] + end[which], -1)
-    gone = np.cumsum(depth[:-1]) > 0
+    gone = np.cumsum(depth[:-1], dtype=np.int32) > 0
     opens, shuts = gone.copy(), gone.copy()
     opens[1:] &= ~gone[:-1]
     shuts[:-1] &= ~gone[1:]
