@@ -15,8 +15,8 @@ How it runs. Texts are dealt into chunks by a hash of their id. A chunk sends
 each of its distinct words and word pairs once, with its count, packed by
 hash range; each range adds up the counts of all chunks and answers in the
 order asked. So a frequent word costs no more than a rare one, and no task
-sees more than one chunk or one hash range. Both shrink as
-``spark.sql.shuffle.partitions`` grows.
+sees more than one chunk or one hash range. Their number follows from the bytes
+of text, so their size does not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -27,13 +27,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.llm.words import combine, mix, signed, split_words
-from reelframe.runtime import default_parallelism, materialize
+from reelframe.runtime import materialize
 
 END = mix(np.array([0xE0D], np.uint64))[0]
 ODD = np.uint64(1)
 STEP = 0.25  # width of a class of log ratios in the held-out statistics
 ROUNDS = 60
-CHUNKS = 3  # for each shuffle partition, so that a task holds a third of one at a time
+CHUNK = 8 << 20  # bytes of text in a chunk
+RANGE = 16 << 20  # bytes of text whose keys fall into one hash range, on average
 
 REQUEST = "bucket int, chunk int, held boolean, keys binary, counts binary"
 REPLY = "chunk int, bucket int, held boolean, totals binary, deleted binary, tokens long, held_tokens long, types long"
@@ -235,11 +236,11 @@ def interpolated_scores(docs: DataFrame, learned: Column) -> DataFrame:
     A null id counts as an id of its own; repeated rows are scored alike and
     counted as often as they occur. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    parts = max(2, default_parallelism(spark))
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = total // RANGE + 1
     place = F.xxhash64("doc_id", F.length("text"))
     held = F.col("learned") & (F.pmod(F.xxhash64(place, F.lit("held")), F.lit(8)) == 0)
-    many, few = CHUNKS * parts, max(1, CHUNKS * parts // 8)
+    many, few = total // CHUNK + 1, total // CHUNK // 8 + 1
     dealt = F.when(F.col("held"), many + F.pmod(place, F.lit(few))).otherwise(F.pmod(place, F.lit(many)))
     chunks = (
         docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("learned"))
