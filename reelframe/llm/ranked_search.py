@@ -29,6 +29,7 @@ from reelframe.llm.words import LETTERS, Words, lists, signed, slices, split_wor
 from reelframe.runtime import default_parallelism, materialize
 
 SHARD = 1 << 21  # postings that one task searches
+SLICE = 4 << 20  # bytes of text in a slice
 QUERIES = 1024  # query texts in a block
 RANGE = 4096  # documents taken at a time
 SHORT = 32  # a list is short if it holds less than this fraction of a shard's documents
@@ -47,7 +48,7 @@ def term_counts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     place = TaskContext.get().partitionId() << 32
-    for number, batch in enumerate(slices(batches, "text")):
+    for number, batch in enumerate(slices(batches, "text", SLICE)):
         words = split_words(batch["text"], LETTERS)
         terms, rows, counts = term_counts(words)
         sizes = words.per_text()

@@ -33,6 +33,7 @@ from reelframe.llm.words import lists, mix, slices, text_bytes
 GRAM = 20  # bytes of the runs whose smallest hash is a string's key
 CHUNK = 4 << 20  # bytes of text in a chunk
 RANGE = 16 << 20  # bytes of text whose keys fall into one range, on average
+PORTION = 1 << 20  # bytes of text whose keys are computed at a time
 SORTED = 1 << 20  # bytes of stretches whose suffixes are sorted at a time; those of one key stay together
 NO_ID = np.iinfo(np.int64).max
 
@@ -50,6 +51,19 @@ def words_at(raw: np.ndarray, at: int, count: int) -> np.ndarray:
 
 def stretches(raw: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Key, begin and end of each longest stretch whose strings of ``length`` bytes have one key, within one text."""
+    found, at = [], 0
+    while at < len(offsets) - 1:  # a portion of whole texts at a time, to save memory
+        to = min(max(at + 1, int(np.searchsorted(offsets, offsets[at] + PORTION))), len(offsets) - 1)
+        begin = offsets[at]
+        key, starts, ends = _stretches_of(raw[begin : offsets[to]], offsets[at : to + 1] - begin, length)
+        found.append((key, starts + begin, ends + begin))
+        at = to
+    if not found:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _stretches_of(raw: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = len(raw)
     sizes = np.diff(offsets)
     whole = sizes >= length
@@ -179,7 +193,7 @@ def _ids(column: pa.Array) -> np.ndarray:
 
 def _keys(length: int, chunks: int, buckets: int):
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", CHUNK):
             raw, offsets = text_bytes(batch["text"])
             key, starts, _ = stretches(raw, offsets, length)
             row = np.searchsorted(offsets, starts, side="right") - 1
