@@ -62,8 +62,8 @@ def cleanse_delimited_ratings(film_votes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- layout B
 
 
-def type_csv_catalog(movie_meta: DataFrame) -> DataFrame:
-    """Every raw layout B catalog row with lenient typed fields, before any filter."""
+def type_csv_catalog(movie_meta: DataFrame, *more: str) -> DataFrame:
+    """Every raw layout B catalog row with lenient typed fields, before any filter; ``more`` names raw columns to keep."""
     return movie_meta.select(
         F.col("id").alias("raw_id"),
         lenient_int("id", "bigint").alias("movieId"),
@@ -71,6 +71,7 @@ def type_csv_catalog(movie_meta: DataFrame) -> DataFrame:
         lenient_bool("adult").alias("adult"),
         lenient_int("vote_count", "bigint").alias("votes"),
         F.col("title"),
+        *more,
     )
 
 
@@ -100,18 +101,19 @@ def cleanse_csv_catalog(
     movie_ratings: DataFrame,
     min_votes: int = MIN_VOTES,
     min_ratings: int = MIN_RATINGS,
+    more: tuple[str, ...] = (),
 ) -> DataFrame:
     """Layout B catalog: dated, non-adult, voted movies that are popular in the raw ratings.
 
     Each qualifying row is kept, so repeated rows and ids stay repeated. The
     popularity test is a semi-join against per-movie counts, which never
-    multiplies catalog rows.
+    multiplies catalog rows. ``more`` names raw columns to keep.
     """
-    typed = type_csv_catalog(movie_meta)
+    typed = type_csv_catalog(movie_meta, *more)
     rules = _catalog_rules(typed, min_votes)
     keep = ~(rules["bad_id"] | rules["no_year"] | rules["adult"] | rules["few_votes"])
     popular = popular_items(movie_ratings, min_ratings).select("movieId")
-    return typed.where(keep).join(popular, "movieId", "left_semi").select(*CATALOG_COLUMNS)
+    return typed.where(keep).join(popular, "movieId", "left_semi").select(*CATALOG_COLUMNS, *more)
 
 
 def catalog_reasons(

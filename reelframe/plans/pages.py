@@ -56,20 +56,35 @@ def request_pages(
 ) -> DataFrame:
     """Every page request of the web log answered in order with movies its session has not been shown.
 
-    New sessions and offered movies are recorded once, as ``opened_sessions``
-    and ``offered_movies`` under ``store_dir``, by default a fresh folder under
-    the checkpoint folder; the logs themselves are never rewritten.
+    Answers are kept as ``answers`` under ``store_dir``, by default a fresh folder
+    under the checkpoint folder, and each request is answered once: a later run
+    returns the stored answer, whatever the catalog holds by then, and counts its
+    movies as shown. New sessions and offered movies follow from the answers, as
+    ``opened_sessions`` and ``offered_movies``; the logs themselves are never rewritten.
     """
     store = (store_dir or new_work_dir(spark, "request-pages")).rstrip("/")
+    stored = lambda name: spark.read.parquet(f"{store}/{name}") if table_exists(spark, f"{store}/{name}") else None
     asked = read_table(spark, data_dir, "web_requests").where(F.col("route") == S.ROUTE_LOAD)
-    resolved = S.resolve_sessions(asked, read_table(spark, data_dir, "web_sessions"))
+    known = read_table(spark, data_dir, "web_sessions").select("session_id")
+    shown = read_table(spark, data_dir, "shown_log").select("session_id", "movie_id")
+    waiting = asked
+    if (answered := stored("answers")) is not None:
+        waiting = asked.join(answered.select(F.col("requestId").alias("request_id")), "request_id", "left_anti")
+        known = known.unionByName(answered.where("isNew").select(F.col("sessionId").alias("session_id")))
+        shown = shown.unionByName(answered.select(F.col("sessionId").alias("session_id"), F.explode("movieIds").alias("movie_id")))
     catalog = materialize(csv_catalog(spark, data_dir), "catalog")
-    answers = materialize(M.request_pages(catalog, resolved, read_table(spark, data_dir, "shown_log"), n, seed), "answers")
+    new = materialize(M.request_pages(catalog, S.resolve_sessions(waiting, known), shown, n, seed), "new-answers")
+    answers = append_new(new, f"{store}/answers", "requestId")
     append_new(S.opened_sessions(asked, answers), f"{store}/opened_sessions", "session_id")
-    offered = answers.select(
-        F.col("requestId").alias("request_id"), F.col("sessionId").alias("session_id"), F.explode("movieIds").alias("movie_id")
-    )
-    append_new(offered, f"{store}/offered_movies", "session_id", "movie_id")
+    offers = answers.select(F.col("requestId").alias("request_id"), F.col("sessionId").alias("session_id"), F.posexplode("movieIds").alias("place", "movie_id"))
+    last = read_table(spark, data_dir, "shown_log").select("seq")
+    if (offered := stored("offered_movies")) is not None:
+        offers = offers.join(offered.select("request_id"), "request_id", "left_anti")
+        last = last.unionByName(offered.select("seq"))
+    base = F.coalesce(last.select(F.max("seq")).scalar(), F.lit(0))
+    numbered = positions_within(offers.join(asked.select("request_id", "sent_at"), "request_id"), [], ["request_id", "place"], name="_n")
+    rows = numbered.select((base + F.col("_n")).alias("seq"), "session_id", "movie_id", F.col("sent_at").alias("shown_at"), "request_id")
+    materialize(rows, "new-offers").write.mode("append").parquet(f"{store}/offered_movies")
     return answers
 
 

@@ -184,3 +184,12 @@ SELECT date_trunc('hour', sent_at AT TIME ZONE 'UTC') AS hour_start, route,
        count(*) AS requests, count(DISTINCT session_id) AS sessions
 FROM web_requests GROUP BY 1, 2
 """
+
+TRENDING_MOVIES_SQL = """
+WITH hourly AS (SELECT date_trunc('hour', rated_at AT TIME ZONE 'UTC') AS h, movie_id, count(*) AS n FROM movie_ratings GROUP BY 1, 2),
+totals AS (
+  SELECT h + to_hours(CAST(k AS BIGINT)) AS window_end, movie_id, CAST(sum(n) AS BIGINT) AS n
+  FROM hourly, range(1, 25) AS r(k) GROUP BY 1, 2)
+SELECT window_end, CAST(row_number() OVER w AS INTEGER) AS rank, movie_id AS movieId, n
+FROM totals WINDOW w AS (PARTITION BY window_end ORDER BY n DESC, movie_id) QUALIFY rank <= 10
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.functions.parsing import lenient_int
 from reelframe.operators import sessions as S
+from reelframe.operators import timelines
 from reelframe.plans.cleansing import csv_catalog
 from reelframe.runtime import new_work_dir
 from reelframe.sources.tables import append_new, read_table
@@ -84,17 +85,23 @@ def resolve_sessions(spark: SparkSession, data_dir: str, opened_path: str | None
     return resolved
 
 
-def shown_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's shown movies in arrival order."""
-    return S.shown_history(_table(spark, data_dir, "shown_log"))
+def shown_movies(spark: SparkSession, data_dir: str, recorded: tuple[str, ...] = ()) -> DataFrame:
+    """The log of shown movies together with pages recorded since, by the tables that ``next_pages`` and ``request_pages`` append to."""
+    shown = _table(spark, data_dir, "shown_log").select("seq", "session_id", "movie_id")
+    for path in recorded:
+        shown = shown.unionByName(spark.read.parquet(path).select("seq", "session_id", "movie_id"))
+    return shown
 
 
-def unseen_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per known session, how many catalog movies it has not been shown."""
+def shown_history(spark: SparkSession, data_dir: str, recorded: tuple[str, ...] = ()) -> DataFrame:
+    """Each session's shown movies in arrival order, recorded pages included."""
+    return S.shown_history(shown_movies(spark, data_dir, recorded))
+
+
+def unseen_counts(spark: SparkSession, data_dir: str, recorded: tuple[str, ...] = ()) -> DataFrame:
+    """Per known session, how many catalog movies it has not been shown, neither in the log nor on recorded pages."""
     return S.unseen_counts(
-        _table(spark, data_dir, "web_sessions"),
-        _table(spark, data_dir, "shown_log"),
-        csv_catalog(spark, data_dir),
+        _table(spark, data_dir, "web_sessions"), shown_movies(spark, data_dir, recorded), csv_catalog(spark, data_dir)
     )
 
 
@@ -117,3 +124,15 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         current_ratings(spark, data_dir),
         validated_requests(spark, data_dir),
     )
+
+
+def attribute_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted rating with the page request that it answers: the session's latest one before it."""
+    return timelines.attributed_ratings(
+        parsed_form(spark, data_dir), _table(spark, data_dir, "web_sessions"), _table(spark, data_dir, "web_requests")
+    )
+
+
+def peak_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most sessions active at the same time on each day, and when that was."""
+    return timelines.peak_sessions(_table(spark, data_dir, "web_requests"))

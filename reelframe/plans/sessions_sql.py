@@ -149,3 +149,43 @@ SELECT session_id AS sessionId, list(movie_id ORDER BY seq) AS shown,
        CAST(count(DISTINCT movie_id) AS BIGINT) AS distinct_shown
 FROM shown_log GROUP BY session_id
 """
+
+ATTRIBUTED_RATINGS_SQL = f"""
+WITH {PARSED_FORM},
+ratings AS (SELECT * FROM parse_form WHERE status = 'ok' AND sessionId IN (SELECT session_id FROM web_sessions))
+SELECT r.seq, r.sessionId, r.movieId, arg_max(q.request_id, (q.sent_at, q.request_id)), max(q.sent_at)
+FROM ratings r LEFT JOIN web_requests q
+  ON q.session_id = r.sessionId AND q.route = '/loadMovies/' AND q.sent_at <= r.sent_at
+GROUP BY r.seq, r.sessionId, r.movieId
+"""
+
+VISITS_SQL = """
+WITH marked AS (
+  SELECT *, CASE WHEN sent_at - lag(sent_at) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+  FROM web_requests WHERE session_id IS NOT NULL WINDOW w AS (PARTITION BY session_id ORDER BY sent_at, request_id)),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY session_id ORDER BY sent_at, request_id ROWS UNBOUNDED PRECEDING) AS visit FROM marked)
+SELECT session_id AS sessionId, min(sent_at) AS first_at, max(sent_at) AS last_at, count(*) AS requests,
+       arg_max(route, (sent_at, request_id)) AS exit_route
+FROM numbered GROUP BY session_id, visit
+"""
+
+PEAK_SESSIONS_SQL = f"""
+WITH active AS (SELECT first_at AS low, last_at + INTERVAL 30 MINUTE AS high FROM ({VISITS_SQL})),
+days AS (SELECT unnest(generate_series(min(date_trunc('day', low)), max(high), INTERVAL 1 DAY)) AS moment FROM active),
+instants AS (SELECT low AS moment FROM active UNION SELECT moment FROM days),
+levels AS (SELECT moment, count(*) AS n FROM instants JOIN active ON moment BETWEEN low AND high GROUP BY moment)
+SELECT CAST(moment AS DATE) AS day, max(n) AS peak, arg_min(moment, (-n, moment)) AS peak_at FROM levels GROUP BY 1
+"""
+
+OFFER_FOLLOWUPS_SQL = f"""
+WITH {PARSED_FORM},
+ratings AS (SELECT * FROM parse_form WHERE status = 'ok' AND sessionId IN (SELECT session_id FROM web_sessions)),
+followed AS (
+  SELECT o.seq, bool_or(r.movieId = o.movie_id) AS rated
+  FROM shown_log o JOIN ratings r
+    ON r.sessionId = o.session_id AND r.sent_at BETWEEN o.shown_at AND o.shown_at + INTERVAL 60 MINUTE
+  GROUP BY o.seq)
+SELECT CAST(shown_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS offers, count(f.seq) AS active, count(*) FILTER (WHERE rated) AS rated
+FROM shown_log LEFT JOIN followed f USING (seq) GROUP BY 1
+"""

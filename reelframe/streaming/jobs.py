@@ -38,7 +38,7 @@ from reelframe.streaming.batch_log import (
 LATEST_SCHEMA = "sessionId STRING, movieId BIGINT, rating DOUBLE, seq BIGINT"
 QUARANTINE_SCHEMA = "seq BIGINT, sessionId STRING, field STRING, entered STRING, reason STRING"
 COUNTS_SCHEMA = "movieId BIGINT, n BIGINT, last_rated_at TIMESTAMP"
-DAILY_SCHEMA = "day DATE, n BIGINT, rated BIGINT, mean_rating DOUBLE"
+DAILY_SCHEMA = "day DATE, n BIGINT, rated BIGINT, total DOUBLE"
 HOURLY_SCHEMA = "hour_start TIMESTAMP, route STRING, session_id STRING, n BIGINT"
 SHOWN_SCHEMA = "sessionId STRING, items ARRAY<STRUCT<seq: BIGINT, movie_id: BIGINT>>"
 WAITING_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE"
@@ -47,9 +47,6 @@ RATINGS_SCHEMA = "userId BIGINT, movieId BIGINT, rating DOUBLE"
 RECS_SCHEMA = "sessionId STRING, rank INT, movieId BIGINT, title STRING, year INT, prediction DOUBLE"
 TOUCHED_SCHEMA = "sessionId STRING"
 
-# A day's rating window is final once rows this far past its end have arrived.
-DAILY_LATENESS = "31 days"
-
 
 def _work(spark: SparkSession, work_dir: str | None, purpose: str) -> str:
     return (work_dir or new_work_dir(spark, purpose)).rstrip("/")
@@ -169,30 +166,28 @@ def daily_rating_counts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None,
     source: str | None = None, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Ratings per UTC day from the stream, with rows up to 31 days late.
+    """Ratings per UTC day from the stream, late rows included however late.
 
-    Day windows are event-time tumbling windows under a 31-day watermark:
-    state for a day is dropped once it is final, so state stays bounded by
-    the lateness, not by the length of the feed.
+    Each micro-batch is reduced to sums per day; the log of these sums is added
+    up on reading, so no state waits for late rows and none is lost.
     """
     work = _work(spark, work_dir, "daily-ratings")
     stream = stream_source(spark, _source(data_dir, "movie_ratings", source), max_files_per_trigger)
     valid = C.valid_rating("rating", 0.5, 5.0)
-    daily = (
-        stream.withWatermark("rated_at", DAILY_LATENESS)
-        .groupBy(F.window("rated_at", "1 day").alias("w"))
-        .agg(
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy(utc_day("rated_at").alias("day")).agg(
             F.count(F.lit(1)).alias("n"),
             F.count(F.when(valid, 1)).alias("rated"),
-            F.avg(F.when(valid, F.col("rating"))).alias("mean_rating"),
+            F.sum(F.when(valid, F.col("rating").cast("double"))).alias("total"),
         )
-        .select(utc_day("w.start").alias("day"), "n", "rated", "mean_rating")
-    )
-    run_available(
-        for_each_batch(daily, lambda b, i: write_batch(b, f"{work}/daily", i), "update"),
-        f"{work}/checkpoint",
+        write_batch(sums, f"{work}/daily", batch_id)
+
+    run_available(for_each_batch(stream, handle), f"{work}/checkpoint")
+    days = read_log(spark, f"{work}/daily", DAILY_SCHEMA).groupBy("day").agg(
+        *[F.sum(c).alias(c) for c in ("n", "rated", "total")]
     )
-    return _latest_per_key(read_log(spark, f"{work}/daily", DAILY_SCHEMA), ["day"], ["n", "rated", "mean_rating"])
+    return days.select("day", "n", "rated", F.try_divide("total", "rated").alias("mean_rating"))
 
 
 # ------------------------------------------------------------ web logs

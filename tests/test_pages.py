@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
 import math
 from collections import Counter
 
 import pytest
 
 from reelframe.operators import sampling as M
-from reelframe.plans import cleansing, pages
+from reelframe.plans import cleansing, pages, sessions
 
 CATALOG_SCHEMA = "movieId BIGINT, year INT, title STRING"
 
@@ -112,12 +113,45 @@ def test_answered_requests_are_stored_once(spark, odd, tmp_path):
     first = rows(pages.request_pages(spark, odd, store_dir=str(tmp_path)).selectExpr("requestId", "sessionId", "unseen", "string(movieIds)"))
     stored = lambda name: rows(spark.read.parquet(str(tmp_path / name)))
     offered, opened = stored("offered_movies"), stored("opened_sessions")
-    assert sum(offered.values()) > 0 and max(Counter((s, m) for _, s, m in offered).values()) == 1
+    assert sum(offered.values()) > 0 and max(Counter((row[1], row[2]) for row in offered).values()) == 1
     assert {s for s, _ in opened} == {s for _, s, _, _ in first if s and s.startswith("new-")}
     again = rows(pages.request_pages(spark, odd, store_dir=str(tmp_path)).selectExpr("requestId", "sessionId", "unseen", "string(movieIds)"))
     assert again == first and stored("offered_movies") == offered and stored("opened_sessions") == opened
 
 
+def test_answers_stay_when_the_catalog_changes(spark, tiny, tmp_path):
+    ratings = os.path.join(tiny, "movie_ratings.parquet")
+    for name in ("movie_meta", "web_sessions", "web_requests", "shown_log"):
+        os.symlink(os.path.join(tiny, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    os.symlink(ratings, tmp_path / "movie_ratings.parquet")
+    store = str(tmp_path / "store")
+    answers = lambda: rows(pages.request_pages(spark, str(tmp_path), store_dir=store).selectExpr("requestId", "sessionId", "string(movieIds)"))
+    first, offered = answers(), rows(spark.read.parquet(f"{store}/offered_movies"))
+    os.unlink(tmp_path / "movie_ratings.parquet")
+    spark.read.parquet(ratings).where("movie_id % 10 != 1").write.parquet(str(tmp_path / "movie_ratings.parquet"))
+    assert rows(cleansing.csv_catalog(spark, str(tmp_path))) != rows(cleansing.csv_catalog(spark, tiny))
+    assert answers() == first and rows(spark.read.parquet(f"{store}/offered_movies")) == offered
+
+
+def test_recorded_pages_are_part_of_the_history(spark, tiny, tmp_path):
+    single, asked = str(tmp_path / "pages"), str(tmp_path / "answers")
+    pages.next_pages(spark, tiny, 2, offered_path=single)
+    pages.request_pages(spark, tiny, 3, store_dir=asked)
+    paths = (single, f"{asked}/offered_movies")
+    before = {r.sessionId: r.movieIds for r in sessions.shown_history(spark, tiny).collect()}
+    after = {r.sessionId: r.movieIds for r in sessions.shown_history(spark, tiny, paths).collect()}
+    extra = Counter(r.session_id for path in paths for r in spark.read.parquet(path).collect())
+    assert sum(extra.values()) > 0 and set(after) == set(before) | set(extra)
+    for session, movies in after.items():
+        assert len(movies) == len(before.get(session, [])) + extra[session]
+    # movies of answered requests come after those shown before, in the order in which they were offered
+    offered = {r.requestId: r for r in spark.read.parquet(f"{asked}/answers").collect()}
+    history = {r.sessionId: r.movieIds for r in sessions.shown_history(spark, tiny, paths[1:]).collect()}
+    for session, movies in history.items():
+        answers = [m for k in sorted(offered) if offered[k].sessionId == session for m in offered[k].movieIds]
+        assert movies == before.get(session, []) + answers
+
+
 def test_offered_pages_are_stored_once_and_go_on(spark, tiny, tmp_path):
     path = str(tmp_path / "offered")
     pairs = lambda page: {(r.sessionId, r.movieId) for r in pages.next_pages(spark, tiny, 2, page=page, offered_path=path).collect()}

@@ -22,6 +22,8 @@ CASES = [
     (P.hidden_ratings, S.HIDDEN_RATINGS_SQL),
     (P.shown_conversion, S.SHOWN_CONVERSION_SQL),
     (P.session_funnel, S.SESSION_FUNNEL_SQL),
+    (P.attribute_ratings, S.ATTRIBUTED_RATINGS_SQL),
+    (P.peak_sessions, S.PEAK_SESSIONS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

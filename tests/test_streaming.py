@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelframe.plans import cleansing_sql, recommending, reports_sql, sessions_sql
 from reelframe.streaming import jobs as J
+from reelframe.streaming import traffic as V
 from tests.oracle import assert_matches
 
 PARTS = 4
@@ -59,6 +60,8 @@ CASES = [
     (J.daily_rating_counts, "movie_ratings", None, reports_sql.DAILY_RATING_COUNTS_SQL),
     (J.hourly_route_counts, "web_requests", "request_id", reports_sql.HOURLY_ROUTE_COUNTS_SQL),
     (J.incremental_cleanse, "movie_ratings", None, cleansing_sql.CSV_RATINGS_SQL),
+    (V.visit_outcomes, "web_requests", None, sessions_sql.VISITS_SQL),
+    (V.trending_movies, "movie_ratings", None, reports_sql.TRENDING_MOVIES_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -70,20 +73,18 @@ def test_restarted_stream_equals_whole_table(spark, tiny, scratch_dir, job, tabl
 
 @pytest.mark.parametrize("job,table,order,sql", CASES, ids=IDS)
 def test_restarted_stream_on_odd_rows(spark, odd, scratch_dir, job, table, order, sql):
-    # The odd ratings are stored in no time order, so rows can be years late; the
-    # daily job is promised rows at most 30 days late, which rated_at order keeps.
-    if job is J.daily_rating_counts:
-        order = "rated_at"
     assert_matches(stopped_and_resumed(spark, job, odd, table, order, scratch_dir), odd, sql)
 
 
-def test_daily_counts_keep_rows_within_the_lateness(spark, scratch_dir):
-    # made-up feed: a day, then a row 29 days on, then two more rows for the first day
+def test_daily_counts_keep_rows_however_late(spark, scratch_dir):
+    # made-up feed: a day, then a row 29 days on, then more rows for the first day, one of them years later
     source = os.path.join(scratch_dir, "feed")
     batches = [
         [(1, 1, 4.0, "2024-01-01 10:00:00")],
         [(1, 2, 5.0, "2024-01-30 10:00:00")],
         [(2, 1, 1.0, "2024-01-01 11:00:00"), (3, 1, float("nan"), "2024-01-01 23:59:59")],
+        [(1, 1, 3.0, "2026-05-05 00:00:00")],
+        [(4, 1, 4.0, "2024-01-01 00:00:00")],
     ]
     files = []
     for i, rows in enumerate(batches):
@@ -97,7 +98,7 @@ def test_daily_counts_keep_rows_within_the_lateness(spark, scratch_dir):
         str(r.day): (r.n, r.rated, r.mean_rating)
         for r in J.daily_rating_counts(spark, "", work_dir=work, source=source, max_files_per_trigger=1).collect()
     }
-    assert got == {"2024-01-01": (3, 2, 2.5), "2024-01-30": (1, 1, 5.0)}
+    assert got == {"2024-01-01": (4, 3, 3.0), "2024-01-30": (1, 1, 5.0), "2026-05-05": (1, 1, 3.0)}
 
 
 def test_rerun_without_new_files_changes_nothing(spark, tiny, scratch_dir):
@@ -121,3 +122,43 @@ def test_streamed_recommendations_equal_one_shot(spark, tiny, scratch_dir):
     for a, b in zip(got, want):
         assert (a.sessionId, a["rank"]) == (b.sessionId, b["rank"])
         assert abs(a.prediction - b.prediction) < 1e-6
+
+
+@pytest.mark.parametrize("folder", ["tiny", "odd"])
+def test_followed_offers_from_two_streams(spark, request, scratch_dir, folder):
+    data_dir = request.getfixturevalue(folder)
+    # stored order for one stream and the reverse for the other, so that each side is late at times
+    shown, form = stage(spark, data_dir, "shown_log", None, scratch_dir), stage(spark, data_dir, "form_log", "seq", scratch_dir)[::-1]
+    sources = tuple(os.path.join(scratch_dir, name) for name in ("shown", "form"))
+    run = lambda: V.offer_followups(spark, data_dir, os.path.join(scratch_dir, "work"), sources, max_files_per_trigger=1)
+    feed(shown[:3], sources[0])
+    feed(form[:1], sources[1])
+    halfway = run().collect()
+    assert sum(r.offers for r in halfway) > 0 and all(r.rated <= r.active <= r.offers for r in halfway)
+    feed(shown[3:], sources[0])
+    feed(form[1:], sources[1])
+    assert_matches(run(), data_dir, sessions_sql.OFFER_FOLLOWUPS_SQL)
+
+
+def requests_feed(spark, scratch_dir, batches):
+    """Made-up requests of session s: one file for each batch of (request_id, minute, route)."""
+    files = []
+    for i, rows in enumerate(batches):
+        out = os.path.join(scratch_dir, f"requests-{i}")
+        df = spark.createDataFrame(rows, "request_id BIGINT, minute INT, route STRING")
+        at = F.timestamp_seconds(F.col("minute") * 60 + 1_767_225_600)
+        df.select("request_id", F.lit("s").alias("session_id"), "route", at.alias("sent_at")).coalesce(1).write.parquet(out)
+        files.append(glob.glob(os.path.join(out, "part-*.parquet"))[0])
+    return files
+
+
+def test_late_requests_correct_reported_visits(spark, scratch_dir):
+    batches = [[(1, 0, "/"), (2, 10, "/a"), (3, 60, "/b")], [(4, 200, "/c")], [(5, 35, "/late")]]
+    files, source, work = requests_feed(spark, scratch_dir, batches), os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "work")
+    reports = []
+    for file in files:
+        feed([file], source)
+        visits = V.visit_outcomes(spark, "", work_dir=work, source=source).collect()
+        reports.append(sorted((r.requests, r.exit_route) for r in V.reported_visits(spark, work).collect()))
+    assert reports == [[(2, "/a")], [(1, "/b"), (2, "/a")], [(4, "/b")]]  # the late one joins two visits
+    assert sorted((r.requests, r.exit_route) for r in visits) == [(1, "/c"), (4, "/b")]
