@@ -89,7 +89,7 @@ def _stretches_of(raw: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     starts = np.flatnonzero(new)
     text = np.searchsorted(last, starts)  # each stretch ends before the next one or with its text
     ends = np.minimum(np.append(starts[1:], n), last[text] + 1) - 1 + length
-    return least[starts], starts, ends
+    return mix(least[starts]), starts, ends  # mixed again, since the smallest hashes are all small and keys are dealt by range
 
 
 def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
