@@ -244,9 +244,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, rec
 
     Two documents are linked if the sets of their runs of ``size`` words have
     at least the Jaccard similarity given; case and punctuation do not count. A
-    class is all that links connect, named by its smallest doc_id. Each pair of
-    that similarity is found with a probability of at least ``recall``, more
-    similar ones almost surely, and every link found is exact.
+    class is all that links connect, named by its smallest doc_id. A pair of
+    that similarity is found with a probability of about ``recall``, more
+    similar ones almost surely, and every link found is exact. Short texts fill few
+    slots, which lowers this: about 95% of pairs at 0.8 are found with five word runs
+    between them, 98% with ten, 99% with twenty.
 
     ``docs`` has doc_id and text; other columns are ignored. Returns one row per
     row of ``docs``: row_key, doc_id, class_id, n_links, and first_key, the
