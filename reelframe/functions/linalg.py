@@ -1,7 +1,6 @@
 """Small dense linear algebra run inside Arrow-batched pandas UDFs.
 
-These are the only Python functions that run on executors. Each call handles
-a whole Arrow batch of rows with numpy; the per-row work is bounded (a 10x10
+Each call handles a whole Arrow batch of rows with numpy; the per-row work is bounded (a 10x10
 solve, or one block of sessions scored against one block of movies).
 """
 
