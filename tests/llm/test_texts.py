@@ -107,8 +107,8 @@ def test_benchmark_passages(spark, corpus):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     expected = sorted(((i, *hits(t)) for i, t in docs), key=repr)
     assert any(e[2] for e in expected)
-    for block in (20_000_000, 60):  # all items at once, and one block for each
-        found = winnowing.contamination(table(spark, docs), benchmark, block_chars=block)
+    for most_broadcast in (winnowing.MOST_BROADCAST, 0):  # the items' windows travel to the documents, or both are shuffled
+        found = winnowing.contamination(table(spark, docs), benchmark, most_broadcast)
         assert collected(found, "doc_id", "n_words", "n_hit", "items") == expected
     kept = winnowing.drop_contaminated(table(spark, docs), benchmark)
     assert kept.columns == table(spark, []).columns
