@@ -32,13 +32,14 @@ PLAN = "length long, first long, pieces long, sequence long, per_sequence long,
 class WordIds(dict):
     """Token ids, as little-endian bytes, of the words of a tokenizer that never joins words over a blank.
 
-    Words are looked up once and then remembered. The common shape, Latin
-    letters and then punctuation, goes straight to the tokenizer's model,
-    which is faster than its full pipeline and gives the same ids.
+    Words are looked up once and then remembered; of the rare ones only the
+    latest are, so that a worker stays small. The common shape, Latin letters
+    and then punctuation, is put together from both parts. These go straight to
+    the tokenizer's model, which is faster than its full pipeline and gives the same ids.
     """
 
     COMMON = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\\[-`{-~]*)")
-    KEPT = 700_000
+    KEPT = 250_000
 
     def __init__(self, path: str):
         super().__init__()
@@ -47,27 +48,31 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.parts: dict[str, bytes] = {"": b""}
+        self.earlier: dict[str, bytes] = {}
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in byte-level BPE
         other = [b for b in range(256) if b not in plain]
         self.letters = {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(other)}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) > self.KEPT:
+            self.earlier = dict(self)
             self.clear()
-        common = self.COMMON.fullmatch(word)
-        self[word] = ids = self.part(common[1].lower()) + self.part(common[2]) if common else self.encode(word)
-        return ids
-
-    def part(self, text: str) -> bytes:
-        ids = self.parts.get(text)
+        ids = self.earlier.get(word)
         if ids is None:
-            if len(self.parts) > self.KEPT:
-                self.parts = {"": b""}
-            byte_letters = text.encode().decode("latin-1").translate(self.letters)
-            ids = self.parts[text] = np.array([t.id for t in self.model.tokenize(byte_letters)], "<u4").tobytes()
+            ids = self.look_up(word)
+        self[word] = ids
         return ids
 
+    def look_up(self, word: str) -> bytes:
+        common = self.COMMON.fullmatch(word)
+        if not common:
+            return self.encode(word)
+        letters, marks = common[1].lower(), common[2]
+        if word != letters and word != marks:
+            return self[letters] + self[marks]
+        byte_letters = word.encode().decode("latin-1").translate(self.letters)
+        return np.array([t.id for t in self.model.tokenize(byte_letters)], "<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
