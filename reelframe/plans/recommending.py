@@ -191,7 +191,7 @@ def request_recommendations(spark: SparkSession, data_dir: str, k: int = 20) ->
     versions = M.rating_versions(parsed_form(spark, data_dir).where(F.col("status") == "ok")).where(
         is_finite(r) & (r >= 1.0) & (r <= 5.0)
     )
-    recs = M.recommend_as_of(catalog, ratings, versions, asks, k)
+    recs = M.recommend_as_of(catalog, ratings, versions, asks, k, counts=rating_counts(spark, data_dir, catalog))
     return recs.join(asks.select("askId", "sessionId"), "askId").select(
         F.col("askId").alias("requestId"), "sessionId", "rank", "movieId", "title", "year", "prediction"
     )

@@ -148,3 +148,14 @@ def test_requests_after_the_last_form_row_match_session_recommendations(spark, s
         assert [r["rank"] for r in got] == list(range(1, len(got) + 1)) and len(got) <= 20
         preds = [r.prediction for r in got]
         assert preds == sorted(preds, reverse=True)
+
+
+def test_rated_spans_cover_the_same_moments(spark):
+    """Versions that follow on each other become one span; a withdrawn rating leaves a gap."""
+    hour = lambda h: None if h is None else at(60 * h)
+    versions = [("a", 1, 0, 2), ("a", 1, 2, 5), ("a", 1, 7, 9), ("a", 1, 9, None), ("a", 2, 1, 3), ("b", 1, 4, None)]
+    rows = [(s, m, 3.0, hour(start), hour(end)) for s, m, start, end in versions]
+    table = spark.createDataFrame(rows, "sessionId string, movieId int, rating double, valid_from timestamp, valid_to timestamp")
+    found = {(r.sessionId, r.movieId, r.valid_from, r.valid_to) for r in M.rated_spans(table).collect()}
+    expected = [("a", 1, 0, 5), ("a", 1, 7, None), ("a", 2, 1, 3), ("b", 1, 4, None)]
+    assert found == {(s, m, hour(start), hour(end)) for s, m, start, end in expected}
