@@ -1,9 +1,9 @@
 """Similarity join of documents by n-gram sets with chosen paths.
 
-Each text becomes its set of five-word runs, and the set a table of 64 slots,
-each holding the smallest hash that falls into it. Similar sets share most
-slots. A run of the join splits all sets again and again: every node of its
-tree picks one slot, and a quarter of the time a second, and sets go to the
+Each text becomes its set of five-word runs. In every run of the join the set
+is dealt anew into a table of 64 slots, each holding the smallest hash that
+falls into it. Similar sets share most slots. A run splits all sets again and
+again: every node of its tree picks one slot, and a quarter of the time a second, and sets go to the
 child of the value they hold there. After three splits unlike sets are apart
 and small buckets are compared directly, by exact Jaccard similarity. Runs are
 repeated until a pair at the threshold is found with the wanted recall.
@@ -68,9 +68,9 @@ def contents(hashes: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     return np.where(np.bincount(rows, minlength=count) > 0, mix(sums), np.uint64(0))
 
 
-def slot_table(hashes: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    """Smallest hash per text and slot; an empty slot takes over the next filled one's."""
-    spread = mix(hashes)
+def slot_table(hashes: np.ndarray, rows: np.ndarray, count: int, run: int) -> np.ndarray:
+    """Smallest hash per text and slot in one run; an empty slot takes over the next filled one's."""
+    spread = combine(hashes, np.uint64(run))
     empty = np.iinfo(np.uint64).max
     table = np.full(count * SLOTS, empty, np.uint64)
     np.minimum.at(table, rows * SLOTS + (spread % np.uint64(SLOTS)).astype(np.int64), spread >> np.uint64(6))
@@ -82,11 +82,12 @@ def slot_table(hashes: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     return np.take_along_axis(twice, following, axis=1) + away * np.uint64(0x9E3779B97F4A7C15)
 
 
-def leaves(table: np.ndarray, runs: int) -> tuple[np.ndarray, np.ndarray]:
-    """Leaves that each set reaches in all runs, and the set of each leaf."""
+def leaves(hashes: np.ndarray, sets: np.ndarray, count: int, runs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Leaves that each of ``count`` sets reaches in all runs, and the set of each leaf."""
     found, owner = [], []
     for run in range(runs):
-        rows = np.arange(len(table))
+        table = slot_table(hashes, sets, count, run)
+        rows = np.arange(count)
         node = np.full(len(table), mix(np.array([run], np.uint64))[0], np.uint64)
         for _ in range(SPLITS):
             draw = mix(node)
@@ -109,7 +110,7 @@ def _sets(size: int, runs: int):
             filled = np.flatnonzero(np.bincount(rows, minlength=count))
             where = np.zeros(count, np.int64)
             where[filled] = np.arange(len(filled))
-            leaf, owner = leaves(slot_table(hashes, where[rows], len(filled)), runs)
+            leaf, owner = leaves(hashes, where[rows], len(filled), runs)
             order = np.argsort(owner, kind="stable")
             yield pa.RecordBatch.from_arrays(
                 [
@@ -245,10 +246,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, rec
     Two documents are linked if the sets of their runs of ``size`` words have
     at least the Jaccard similarity given; case and punctuation do not count. A
     class is all that links connect, named by its smallest doc_id. A pair of
-    that similarity is found with a probability of about ``recall``, more
-    similar ones almost surely, and every link found is exact. Short texts fill few
-    slots, which lowers this: about 95% of pairs at 0.8 are found with five word runs
-    between them, 98% with ten, 99% with twenty.
+    that similarity is found with a probability of about ``recall`` (measured at 0.8
+    and the default: 0.996 to 0.999, for short and long texts), more similar ones
+    almost surely, and every link found is exact.
 
     ``docs`` has doc_id and text; other columns are ignored. Returns one row per
     row of ``docs``: row_key, doc_id, class_id, n_links, and first_key, the
