@@ -14,7 +14,9 @@ from reelframe.operators.cleanse import (
     cleanse_delimited_catalog,
     cleanse_delimited_ratings,
     cleansed_rating_counts,
+    valid_rating,
 )
+from reelframe.operators.evaluation import compare_with_popular
 from reelframe.plans.sessions import current_ratings, parsed_form, validated_requests
 from reelframe.runtime import materialize
 from reelframe.sources.published import load_published
@@ -79,6 +81,23 @@ def holdout_rmse(spark: SparkSession, data_dir: str, test_fraction: float = 0.2)
     return M.holdout_errors(ratings, test_fraction)
 
 
+def evaluate_recommendations(
+    spark: SparkSession, data_dir: str, since: str = "2024-01-01", blocks: int = M.BLOCKS
+) -> DataFrame:
+    """Whether recommendations find more of the movies that users like later than a list of the most-rated movies.
+
+    The model is trained on the ratings before ``since`` (UTC) and judged on the others.
+    """
+    raw = read_table(spark, data_dir, "movie_ratings")
+    catalog = cleanse_csv_catalog(read_table(spark, data_dir, "movie_meta"), raw)
+    ratings = raw.where(valid_rating("rating")).select(
+        F.col("user_id").alias("userId"), F.col("movie_id").alias("movieId"), "rating", "rated_at"
+    )
+    ratings = materialize(ratings.join(catalog, "movieId", "left_semi"), "dated-ratings")
+    earlier = F.col("rated_at") < F.timestamp_seconds(F.unix_date(F.to_date(F.lit(since))) * 86_400)
+    return compare_with_popular(ratings.where(earlier), ratings.where(~earlier), blocks=blocks)
+
+
 def score_pairs(spark: SparkSession, data_dir: str, blocks: int = M.BLOCKS) -> DataFrame:
     """Every cleansed rating with the fitted model's prediction."""
     _, ratings = cleansed(spark, data_dir)

@@ -189,3 +189,17 @@ followed AS (
 SELECT CAST(shown_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS offers, count(f.seq) AS active, count(*) FILTER (WHERE rated) AS rated
 FROM shown_log LEFT JOIN followed f USING (seq) GROUP BY 1
 """
+
+SESSION_AGES_SQL = f"""
+WITH {LATEST_RATINGS},
+times AS (
+  SELECT session_id, created_at AS active FROM web_sessions
+  UNION ALL SELECT session_id, sent_at FROM web_requests
+  UNION ALL SELECT session_id, shown_at FROM shown_log
+  UNION ALL SELECT session_id, sent_at FROM form_log),
+seen AS (SELECT session_id, max(active) AS last_seen FROM times GROUP BY session_id)
+SELECT session_id AS sessionId, last_seen, last_seen < (SELECT max(active) FROM times) - INTERVAL 30 DAY AS expired,
+       (SELECT count(*) FROM shown_log s WHERE s.session_id = w.session_id) AS shown,
+       (SELECT count(*) FROM latest_ratings l WHERE l.sessionId = w.session_id) AS ratings
+FROM web_sessions w JOIN seen USING (session_id)
+"""
