@@ -1,23 +1,23 @@
-"""Small dense linear algebra run inside Arrow-batched pandas UDFs.
+"""Small dense linear algebra run on Arrow batches inside tasks.
 
-Each call handles a whole Arrow batch of rows with numpy; the per-row work is bounded (a 10x10
-solve, or one block of sessions scored against one block of movies).
+The work for each row is bounded: a 10x10 solve, or one block of sessions scored
+against one block of movies.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SCORED = T.ArrayType(
-    T.StructType([
-        T.StructField("slot", T.IntegerType()),
-        T.StructField("movieId", T.LongType()),
-        T.StructField("prediction", T.DoubleType()),
-    ])
-)
+# Scores are computed for this many sessions and movies at a time, starting with few movies to find the first bars.
+SESSIONS_AT_ONCE = 256
+MOVIES_AT_ONCE = 2048
+FIRST_MOVIES = 64
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
@@ -33,35 +33,70 @@ def solve_regularised(gram: pd.Series, rhs: pd.Series, n: pd.Series, reg: pd.Ser
     return pd.Series(list(x))
 
 
-@F.pandas_udf(SCORED)
-def top_scores(
-    session_ids: pd.Series, session_flat: pd.Series, keeps: pd.Series, movie_ids: pd.Series, movie_flat: pd.Series
-) -> pd.Series:
-    """Score one block of sessions against one block of movies; keep each session's best.
+class BestScores:
+    """The highest scores of one block of sessions over the movies seen so far.
+
+    A session's bar is its lowest score that still counts. Only scores that reach it are
+    looked at, so most of a matrix product is passed over in one comparison, and memory
+    follows what is kept, not the number of movies.
+    """
+
+    def __init__(self, vectors: np.ndarray, keeps: np.ndarray):
+        self.vectors, self.keeps = vectors, keeps
+        self.bars = np.full(len(keeps), -np.inf)
+        self.slots, self.movies, self.scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        self.width = FIRST_MOVIES
+
+    def add(self, movies: np.ndarray, vectors: np.ndarray) -> None:
+        """Score more movies against the block. NaN scores never reach a bar."""
+        at = 0
+        while at < len(movies):
+            ids, columns = movies[at : at + self.width], vectors[at : at + self.width].T
+            found = [(self.slots, self.movies, self.scores)]
+            for low in range(0, len(self.keeps), SESSIONS_AT_ONCE):
+                scores = self.vectors[low : low + SESSIONS_AT_ONCE] @ columns
+                near = np.flatnonzero(scores >= self.bars[low : low + SESSIONS_AT_ONCE, None])
+                if len(near):
+                    found.append((near // len(ids) + low, ids[near % len(ids)], scores.ravel()[near]))
+            self.slots, self.movies, self.scores = (np.concatenate(parts) for parts in zip(*found))
+            if len(self.slots) > 2 * self.keeps.sum():
+                self.settle()
+            at, self.width = at + len(ids), min(2 * self.width, MOVIES_AT_ONCE)
 
-    Each row pairs a session block (ids, vectors one after another, and how
-    many to keep per session) with a movie block (ids, vectors). The block
-    pair is one matrix product. The best are the highest dot products, ties
-    by ascending movie id; NaN scores are dropped. A session is named by its
-    slot in the block (from 0), so its id may be of any type.
+    def settle(self) -> None:
+        """Drop what is no longer among the best, ties by ascending movie id, and raise the bars."""
+        order = np.lexsort((self.movies, -self.scores, self.slots))
+        slots = self.slots[order]
+        place = np.arange(len(slots)) - np.searchsorted(slots, slots)
+        kept = place < self.keeps[slots]
+        last = place == self.keeps[slots] - 1
+        self.bars[slots[last]] = self.scores[order[last]]
+        self.slots, self.movies, self.scores = slots[kept], self.movies[order[kept]], self.scores[order[kept]]
+
+
+def best_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each session's best movies from rows that pair a session block with a movie block: sessionId, movieId, prediction.
+
+    Movie blocks that follow on each other for one session block are merged here, so a
+    session leaves with its best once, not once for every movie block.
     """
-    out = []
-    for sessions, xs, keep, movies, ys in zip(session_ids, session_flat, keeps, movie_ids, movie_flat):
-        movies = np.asarray(movies, dtype=np.int64)
-        y = np.asarray(ys, dtype=np.float32).astype(np.float64).reshape(len(movies), -1)
-        x = np.asarray(xs, dtype=np.float64).reshape(len(sessions), y.shape[1])
-        scores = x @ y.T
-        rows = []
-        for slot, (row, k) in enumerate(zip(scores, keep)):
-            ok = ~np.isnan(row)
-            ids, values = movies[ok], row[ok]
-            if 0 < k < len(values):  # all that reach the k-th best score, so that ties are still settled by id
-                near = values >= np.partition(values, -int(k))[-int(k)]
-                ids, values = ids[near], values[near]
-            order = np.lexsort((ids, -values))[: int(k)]
-            rows.extend(
-                {"slot": slot, "movieId": int(m), "prediction": float(v)}
-                for m, v in zip(ids[order], values[order])
-            )
-        out.append(rows)
-    return pd.Series(out)
+    current, best, names = None, None, None
+
+    def result() -> pa.RecordBatch:
+        best.settle()
+        columns = [names.take(pa.array(best.slots)), pa.array(best.movies), pa.array(best.scores)]
+        return pa.RecordBatch.from_arrays(columns, ["sessionId", "movieId", "prediction"])
+
+    for batch in batches:
+        values = lambda name, row: batch[name][row].values.to_numpy(zero_copy_only=False)
+        for row, block in enumerate(batch["session_block"].to_pylist()):
+            if block != current:
+                if best:
+                    yield result()
+                keeps = values("keeps", row).astype(np.int64)
+                best = BestScores(values("session_flat", row).astype(np.float64).reshape(len(keeps), -1), keeps)
+                current, names = block, batch["session_ids"][row].values
+            movies = values("movie_ids", row)
+            best.add(movies, values("movie_flat", row).astype(np.float64).reshape(len(movies), -1))
+    if best:
+        yield result()

@@ -95,6 +95,20 @@ def test_blocked_scoring_equals_brute_force(spark, session_block_size):
         assert mine == want
 
 
+def test_sessions_leave_scoring_with_their_best_once(spark):
+    # made-up vectors: ids of sessions may be numbers, one keeps more than the others, and one movie has no score
+    rng = np.random.default_rng(4)
+    items = [(m, [float(v) for v in rng.normal(size=4)]) for m in range(400)] + [(400, [float("nan")] * 4)]
+    sessions = [(s, [float(v) for v in rng.normal(size=4)], 90 if s == 3 else 5) for s in range(9)]
+    cand = spark.createDataFrame(items, "movieId BIGINT, features ARRAY<FLOAT>")
+    vecs = spark.createDataFrame(sessions, "sessionId BIGINT, features ARRAY<DOUBLE>, most INT")
+    got = M.blocked_top_k(vecs, cand, F.col("most"), block_size=16, session_block_size=3).collect()
+    ys = np.array([np.float32(v) for _, v in items[:-1]], dtype=np.float64)
+    want = {(s, int(m)) for s, x, most in sessions for m in np.argsort(-(ys @ np.array(x)))[:most]}
+    assert len(got) == len(want) == 8 * 5 + 90
+    assert {(r.sessionId, r.movieId) for r in got} == want
+
+
 def test_candidates_at_the_bar_only_for_raters(spark):
     # made-up ratings: movie 1 has 101 rows, movie 2 exactly 100, movie 3 has 60
     rows = [(u, 1, 4.0) for u in range(101)] + [(u, 2, 3.0) for u in range(100)] + [(u, 3, 2.0) for u in range(60)]
