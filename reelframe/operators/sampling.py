@@ -90,8 +90,9 @@ def unseen_movies(catalog: DataFrame, sessions: DataFrame, shown_log: DataFrame,
     numbered 0..N-1. A session starts at its own seeded position and takes
     the next min(N, wanted + already shown) positions, wrapping round; removing the
     movies it has seen leaves at least min(wanted, unseen) candidates, of which the
-    first ones are taken. Work per session is bounded by what it wants plus its history,
-    and the only wide steps are equi-joins and one per-session top-n.
+    first ones are taken. Work per session is bounded by what it wants plus its history.
+    Seen movies are removed by their positions, of which a session has no more than
+    the catalog has movies, so only the movies offered are ever written out as rows.
     Returns (sessionId, movieId, year, title, place), places counted from 1.
     """
     ids = catalog.groupBy("movieId").agg(
@@ -100,25 +101,22 @@ def unseen_movies(catalog: DataFrame, sessions: DataFrame, shown_log: DataFrame,
     laid_out = positions_within(ids, [], ["_u", "movieId"], name="_pos").withColumn(
         "_pos", F.col("_pos") - 1
     )
-    total = ids.select(F.count(F.lit(1))).scalar()
+    total = F.broadcast(ids.agg(F.count(F.lit(1)).alias("_total")))
 
-    seen = seen_movies(ids, shown_log)
-    seen_counts = seen.groupBy("sessionId").agg(F.count(F.lit(1)).alias("_seen"))
-    need = F.least(total, F.col("wanted") + F.coalesce(F.col("_seen"), F.lit(0)))
-    start = F.pmod(F.xxhash64(F.lit(seed), F.col("sessionId")), total)
-    steps = (
-        sessions.join(seen_counts, "sessionId", "left")
-        .where(need > 0)
-        .select("sessionId", "wanted", start.alias("_start"), F.explode(F.sequence(F.lit(0).cast("bigint"), (need - 1).cast("bigint"))).alias("_step"))
-        .withColumn("_pos", F.pmod(F.col("_start") + F.col("_step"), total))
-    )
+    shown = shown_log.select(F.col("session_id").alias("sessionId"), F.col("movie_id").alias("movieId"))
+    seen = shown.join(laid_out.select("movieId", "_pos"), "movieId").groupBy("sessionId").agg(F.collect_set("_pos").alias("_seen"))
+    need = F.least("_total", F.col("wanted") + F.size("_seen"))
+    start = F.pmod(F.xxhash64(F.lit(seed), F.col("sessionId")), F.col("_total"))
+    ahead = F.transform(F.sequence(F.lit(0).cast("bigint"), (need - 1).cast("bigint")), lambda step: F.pmod(F.col("_start") + step, F.col("_total")))
     offered = (
-        steps.join(laid_out, "_pos")
-        .join(seen, ["sessionId", "movieId"], "left_anti")
-        .withColumn("place", F.row_number().over(Window.partitionBy("sessionId").orderBy("_step")))
-        .where(F.col("place") <= F.col("wanted"))
+        sessions.join(seen, "sessionId", "left")
+        .withColumn("_seen", F.coalesce("_seen", F.array().cast("array<bigint>")))
+        .crossJoin(total)
+        .where(need > 0)
+        .withColumn("_start", start)
+        .select("sessionId", F.posexplode(F.slice(F.array_except(ahead, "_seen"), F.lit(1), F.col("wanted").cast("int"))).alias("_at", "_pos"))
     )
-    return offered.select("sessionId", "movieId", "year", "title", "place")
+    return offered.join(laid_out, "_pos").select("sessionId", "movieId", "year", "title", (F.col("_at") + 1).alias("place"))
 
 
 def request_pages(

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from reelframe.operators import factors as M
+from reelframe.operators import sampling
 
 
 def plan_text(df) -> str:
@@ -50,3 +51,14 @@ def test_per_session_top_k_limits_each_group_before_the_window(spark):
     )
     got = ranked.collect()
     assert len(got) == 7 * 3
+
+
+def test_seen_movies_are_removed_before_pages_become_rows(spark):
+    # made-up logs: one session has seen all movies but two
+    catalog = spark.createDataFrame([(m, 2000, f"t{m}") for m in range(50)], "movieId BIGINT, year INT, title STRING")
+    shown = spark.createDataFrame([("a", m) for m in range(48)] * 2, "session_id STRING, movie_id BIGINT")
+    pages = sampling.next_pages(catalog, spark.createDataFrame([("a",), ("b",)], "session_id STRING"), shown, n=5)
+    assert "LeftAnti" not in plan_text(pages)
+    rows = pages.collect()
+    assert {r.movieId for r in rows if r.sessionId == "a"} == {48, 49}
+    assert len({r.movieId for r in rows if r.sessionId == "b"}) == 5
