@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelframe.operators import sessions as S
 from reelframe.operators import timelines as T
 from reelframe.operators.stats import utc_day, utc_hour_start
-from reelframe.runtime import new_work_dir
+from reelframe.runtime import materialize, new_work_dir
 from reelframe.sources.tables import read_table, table_path
 from reelframe.streaming.batch_log import BATCH_COLUMN, for_each_batch, read_log, run_available, stream_source, write_batch
 
@@ -139,6 +139,34 @@ def reported_followups(spark: SparkSession, work_dir: str) -> DataFrame:
 # ------------------------------------------------------------ charts
 
 
+def count_spans(counts: DataFrame, hours: int) -> DataFrame:
+    """How many ratings each movie has in the ``hours`` before a full hour: movieId, first, last, n.
+
+    ``counts`` has (hour, movieId, n), hours numbered. A count holds for all full hours from
+    first to last, so a movie has at most two rows for each hour in which it was rated.
+    """
+    change = lambda at, n: F.struct((F.col("hour") + at).alias("first"), n.alias("n"))
+    changes = counts.select("movieId", F.inline(F.array(change(1, F.col("n")), change(hours + 1, -F.col("n")))))
+    by_time = Window.partitionBy("movieId").orderBy("first")
+    sums = changes.groupBy("movieId", "first").agg(F.sum("n").alias("n"))
+    spans = sums.select("movieId", "first", (F.lead("first").over(by_time) - 1).alias("last"), F.sum("n").over(by_time).alias("n"))
+    return spans.where("n > 0")
+
+
+def top_at_every_end(spans: DataFrame, ends: DataFrame, k: int) -> DataFrame:
+    """The k movies with the highest counts at each end, ties by movie id: end, rank, movieId, n.
+
+    How many movies have each count tells which counts can reach a chart; only those movies are ranked.
+    """
+    at_ends = spans.select(F.explode(F.sequence("first", "last")).alias("end"), "movieId", "n")
+    higher = Window.partitionBy("end").orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    movies = at_ends.groupBy("end", "n").agg(F.count(F.lit(1)).alias("movies")).withColumn("above", F.coalesce(F.sum("movies").over(higher), F.lit(0)))
+    bars = movies.where(F.col("above") < k).groupBy("end").agg(F.min("n").alias("bar")).join(ends, "end", "left_semi")
+    order = Window.partitionBy("end").orderBy(F.col("n").desc(), "movieId")
+    near = at_ends.join(F.broadcast(bars), "end").where("n >= bar")
+    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
 def trending_movies(
     spark: SparkSession, data_dir: str, work_dir: str | None = None,
     source: str | None = None, max_files_per_trigger: int | None = None, k: int = 10, hours: int = 24,
@@ -152,15 +180,14 @@ def trending_movies(
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(utc_hour_start("rated_at").alias("hour_start"), F.col("movie_id").alias("movieId")).agg(F.count(F.lit(1)).alias("n"))
         write_batch(counts, f"{work}/hourly", batch_id)
-        log = _up_to(spark, f"{work}/hourly", HOURLY, batch_id)
-        end = lambda k: F.timestamp_micros(F.unix_micros("hour_start") + k * T.HOUR)
-        ends = F.explode(F.transform(F.sequence(F.lit(1), F.lit(hours)), end)).alias("window_end")
-        renewed = log.where(F.col(BATCH_COLUMN) == batch_id).select("hour_start").distinct().select(ends).distinct()
-        rows = log.groupBy("hour_start", "movieId").agg(F.sum("n").alias("n")).select(ends, "movieId", "n")
-        totals = rows.join(renewed, "window_end", "left_semi").groupBy("window_end", "movieId").agg(F.sum("n").alias("n"))
-        order = Window.partitionBy("window_end").orderBy(F.col("n").desc(), "movieId")
-        charts = totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        write_batch(charts.select("window_end", "rank", "movieId", "n"), f"{work}/charts", batch_id)
+        hour = (F.unix_micros("hour_start") / T.HOUR).cast("bigint")
+        log = _up_to(spark, f"{work}/hourly", HOURLY, batch_id).select(hour.alias("hour"), "movieId", "n", BATCH_COLUMN)
+        new = log.where(F.col(BATCH_COLUMN) == batch_id).select("hour").distinct()
+        renewed = new.select(F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + hours)).alias("end")).distinct()
+        read = renewed.select(F.explode(F.sequence(F.col("end") - hours, F.col("end") - 1)).alias("hour")).distinct()
+        spans = materialize(count_spans(log.join(F.broadcast(read), "hour", "left_semi"), hours), "chart-counts")
+        charts = top_at_every_end(spans, renewed, k)
+        write_batch(charts.select(F.timestamp_micros(F.col("end") * T.HOUR).alias("window_end"), "rank", "movieId", "n"), f"{work}/charts", batch_id)
 
     stream = stream_source(spark, source or table_path(data_dir, "movie_ratings"), max_files_per_trigger)
     run_available(for_each_batch(stream, handle), f"{work}/checkpoint")

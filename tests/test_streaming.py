@@ -162,3 +162,13 @@ def test_late_requests_correct_reported_visits(spark, scratch_dir):
         reports.append(sorted((r.requests, r.exit_route) for r in V.reported_visits(spark, work).collect()))
     assert reports == [[(2, "/a")], [(1, "/b"), (2, "/a")], [(4, "/b")]]  # the late one joins two visits
     assert sorted((r.requests, r.exit_route) for r in visits) == [(1, "/c"), (4, "/b")]
+
+
+def test_chart_counts_hold_for_spans_of_hours(spark):
+    # made-up counts: movie 1 is rated in hours 10 and 12, movie 2 in hour 11, and charts look 3 hours back
+    counts = spark.createDataFrame([(10, 1, 1), (12, 1, 2), (11, 2, 1)], "hour BIGINT, movieId BIGINT, n BIGINT")
+    spans = V.count_spans(counts, 3)
+    assert sorted(map(tuple, spans.collect())) == [(1, 11, 12, 1), (1, 13, 13, 3), (1, 14, 15, 2), (2, 12, 14, 1)]
+    ends = spark.createDataFrame([(12,), (13,), (14,)], "end BIGINT")
+    best = V.top_at_every_end(spans, ends, 1).select("end", "rank", "movieId", "n")
+    assert sorted(map(tuple, best.collect())) == [(12, 1, 1, 1), (13, 1, 1, 3), (14, 1, 1, 2)]
