@@ -16,17 +16,21 @@ each of its distinct words and word pairs once, with its count, packed by
 hash range; each range adds up the counts of all chunks and answers in the
 order asked. So a frequent word costs no more than a rare one, and no task
 sees more than one chunk or one hash range. Their number follows from the bytes
-of text, so their size does not grow with the corpus.
+of text, so their size does not grow with the corpus. Inside a task, texts are
+split into words a slice at a time, and a range is added up in parts, so that a
+worker holds little besides the keys and counts themselves.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.llm.words import combine, mix, signed, split_words
+from reelframe.llm.words import combine, mix, slices, split_words
 from reelframe.runtime import materialize
 
 END = mix(np.array([0xE0D], np.uint64))[0]
@@ -35,6 +39,7 @@ STEP = 0.25  # width of a class of log ratios in the held-out statistics
 ROUNDS = 60
 CHUNK = 8 << 20  # bytes of text in a chunk
 RANGE = 16 << 20  # bytes of text whose keys fall into one hash range, on average
+RANGE_PARTS = 16  # parts in which the counts of a hash range are added up
 
 REQUEST = "bucket int, chunk int, held boolean, keys binary, counts binary"
 REPLY = "chunk int, bucket int, held boolean, totals binary, deleted binary, tokens long, held_tokens long, types long"
@@ -75,10 +80,17 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.diff(np.append(first, len(keys)))
 
 
-def asked_keys(single: np.ndarray, pair: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sliced_keys(chunk: pa.Table) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """A chunk's texts slice by slice, with the texts that the tokens belong to and their single and pair keys."""
+    for texts in slices(chunk.to_batches(), "text"):
+        token, context, rows = tokens(texts["text"])
+        yield texts, rows, *keys_of(token, context)
+
+
+def asked_keys(learned: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All keys of a chunk in order, and how often each occurs in its training texts."""
-    keys, counts = distinct(np.concatenate([single[learned], pair[learned]]))
-    more, _ = distinct(np.concatenate([single[~learned], pair[~learned]]))
+    keys, counts = distinct(learned)
+    more, _ = distinct(others)
     at = np.searchsorted(keys, more)
     new = at == len(keys)
     new[~new] = keys[at[~new]] != more[~new]
@@ -87,9 +99,13 @@ def asked_keys(single: np.ndarray, pair: np.ndarray, learned: np.ndarray) -> tup
 
 def _request(buckets: int):
     def request(chunk: pa.Table) -> pa.Table:
-        token, context, rows = tokens(chunk["text"])
-        learned = chunk["learned"].to_numpy()[rows]
-        keys, counts = asked_keys(*keys_of(token, context), learned)
+        learned, others = [], []
+        for texts, rows, *both in sliced_keys(chunk):
+            chosen = texts["learned"].to_numpy(zero_copy_only=False)[rows]
+            learned += [keys[chosen] for keys in both]
+            others += [keys[~chosen] for keys in both]
+        learned, others = np.concatenate(learned), np.concatenate(others)
+        keys, counts = asked_keys(learned, others)
         cuts = np.searchsorted(keys, bounds(buckets))
         spans = [(b, i, j) for b, (i, j) in enumerate(zip(cuts, [*cuts[1:], len(keys)])) if j > i]
         return pa.table(
@@ -113,44 +129,51 @@ def bounds(buckets: int) -> np.ndarray:
 def reply(requests: pa.Table) -> pa.Table:
     """Totals of one hash range for every chunk that asked, in the order of its keys."""
     keys = [np.cumsum(unpack(x.as_py()), dtype=np.uint64) for x in requests["keys"]]
-    counts = np.concatenate([unpack(x.as_py()) for x in requests["counts"]]).astype(np.float64)
+    totals = [unpack(x.as_py()) for x in requests["counts"]]  # each chunk's own counts, until its part is added up
     held = requests["held"].to_numpy()
-    sizes = [len(k) for k in keys]
-    distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(where, weights=counts, minlength=len(distinct))
-    own = np.bincount(where, weights=counts * np.repeat(held, sizes), minlength=len(distinct))
-    single = (distinct & ODD).astype(bool)
-    ends = np.cumsum(sizes)
-    first = [1] + [0] * (len(keys) - 1)
-    asked = [where[e - n : e] for e, n in zip(ends, sizes)]
+    deleted = [np.empty_like(k) if h else None for k, h in zip(keys, held)]
+    longest = max(keys, key=len)
+    cuts = [np.searchsorted(k, longest[:: len(longest) // RANGE_PARTS + 1][1:]) for k in keys]
+    edges = np.array([[0, *c, len(k)] for c, k in zip(cuts, keys)])
+    sums = np.zeros(3, np.int64)
+    for low, high in zip(edges.T[:-1], edges.T[1:]):
+        sizes = high - low
+        found, where = np.unique(np.concatenate([k[i:j] for k, i, j in zip(keys, low, high)]), return_inverse=True)
+        counts = np.concatenate([t[i:j] for t, i, j in zip(totals, low, high)]).astype(np.float64)
+        total = np.bincount(where, weights=counts, minlength=len(found)).astype(np.uint64)
+        own = np.bincount(where, weights=counts * np.repeat(held, sizes), minlength=len(found)).astype(np.uint64)
+        single = (found & ODD).astype(bool)
+        sums += [int(total[single].sum()), int(own[single].sum()), np.count_nonzero(total[single])]
+        for k, (i, j, end) in enumerate(zip(low, high, np.cumsum(sizes))):
+            asked = where[end - (j - i) : end]
+            totals[k][i:j] = total[asked]
+            if held[k]:
+                deleted[k][i:j] = (total - own)[asked]
+    del keys
+    first = [1] + [0] * (len(totals) - 1)
     return pa.table(
         {
             "chunk": requests["chunk"],
             "bucket": requests["bucket"],
             "held": requests["held"],
-            "totals": pa.array([pack(totals[a]) for a in asked], pa.binary()),
-            "deleted": pa.array([pack((totals - own)[a]) if h else None for a, h in zip(asked, held)], pa.binary()),
-            "tokens": pa.array([int(totals[single].sum()) * f for f in first], pa.int64()),
-            "held_tokens": pa.array([int(own[single].sum()) * f for f in first], pa.int64()),
-            "types": pa.array([int((totals[single] > 0).sum()) * f for f in first], pa.int64()),
+            "totals": pa.array([pack(t) for t in totals], pa.binary()),
+            "deleted": pa.array([None if d is None else pack(d) for d in deleted], pa.binary()),
+            **{name: pa.array([int(n) * f for f in first], pa.int64()) for name, n in zip(("tokens", "held_tokens", "types"), sums)},
         }
     )
 
 
 def _looked_up(chunk: pa.Table, replies: pa.Table, column: str):
-    """Texts of the tokens, and the counts of each token, of its context and of both together."""
-    token, context, rows = tokens(chunk["text"])
-    single, pair = keys_of(token, context)
-    keys, _ = distinct(np.concatenate([single, pair]))
+    """For each slice of a chunk's texts their number, the texts of the tokens, and the counts of each token, its context and both together."""
+    keys, _ = distinct(np.concatenate([keys for _, _, *both in sliced_keys(chunk) for keys in both]))
     order = np.argsort(replies["bucket"].to_numpy())
-    answers = replies[column].to_pylist()
-    counts = np.concatenate([unpack(answers[k]) for k in order]).astype(np.float64)
+    counts = np.concatenate([unpack(replies[column][int(k)].as_py()) for k in order])
     assert len(counts) == len(keys), "a chunk changed between two reads of its texts"
-    of_token, of_pair = counts[np.searchsorted(keys, single)], counts[np.searchsorted(keys, pair)]
-    of_context = np.empty_like(of_token)
-    of_context[1:] = of_token[:-1]
-    of_context[:1] = counts[np.searchsorted(keys, END | ODD)]
-    return rows, of_token, of_context, of_pair
+    count = lambda asked: counts[np.searchsorted(keys, asked)].astype(np.float64)
+    for texts, rows, single, pair in sliced_keys(chunk):
+        of_token = count(single)
+        of_context = np.append(count(END | ODD), of_token[:-1])
+        yield texts.num_rows, rows, of_token, of_context, count(pair)
 
 
 def frequency_bucket(counts: np.ndarray) -> np.ndarray:
@@ -162,17 +185,14 @@ def _statistics(n_tokens: int, n_types: int):
     """Held-out tokens counted by context bucket and rounded log ratios of the three estimates."""
 
     def statistics(key: tuple, chunk: pa.Table, replies: pa.Table) -> pa.Table:
-        found = {"context": [], "pair": [], "single": [], "n": []}
-        if chunk.num_rows and replies.num_rows:
-            _, single, context, pair = _looked_up(chunk, replies, "deleted")
+        classes = [np.zeros((3, 0), np.int64)]
+        for _, _, single, context, pair in _looked_up(chunk, replies, "deleted") if chunk.num_rows and replies.num_rows else ():
             with np.errstate(divide="ignore", invalid="ignore"):
                 ratio = lambda p: np.where(p > 0, np.round(np.log(p * (n_types + 1)) / STEP), -9999)
-                classes = np.stack(
-                    [frequency_bucket(context), ratio(np.where(context > 0, pair / context, 0)), ratio(single / max(n_tokens, 1))]
-                ).astype(np.int64)
-            rows, times = np.unique(classes, axis=1, return_counts=True)
-            found = {"context": rows[0], "pair": rows[1], "single": rows[2], "n": times}
-        return pa.table({k: pa.array(v, pa.int64()) for k, v in found.items()})
+                found = [frequency_bucket(context), ratio(np.where(context > 0, pair / context, 0)), ratio(single / max(n_tokens, 1))]
+            classes.append(np.stack(found).astype(np.int64))
+        rows, times = np.unique(np.concatenate(classes, axis=1), axis=1, return_counts=True)
+        return pa.table({k: pa.array(v, pa.int64()) for k, v in zip(("context", "pair", "single", "n"), (*rows, times))})
 
     return statistics
 
@@ -202,15 +222,14 @@ def learn_weights(classes: np.ndarray, buckets: int = 64) -> np.ndarray:
 def _score(n_tokens: int, n_types: int, weights: np.ndarray):
     def score(key: tuple, chunk: pa.Table, replies: pa.Table) -> pa.Table:
         count = chunk.num_rows
-        sums = np.zeros((4, count))
-        if count:
-            rows, single, context, pair = _looked_up(chunk, replies, "totals")
+        parts = [np.zeros((4, 0))]
+        for texts, rows, single, context, pair in _looked_up(chunk, replies, "totals") if count else ():
             share = weights[frequency_bucket(context)]
             seen = np.where(context > 0, pair / np.maximum(context, 1), 0)
             mixed = share[:, 0] * seen + share[:, 1] * single / max(n_tokens, 1) + share[:, 2] / (n_types + 1)
             base = np.log10((single + 1) / (n_tokens + n_types + 1))
-            for k, x in enumerate((None, single > 0, base, np.log10(mixed))):
-                sums[k] = np.bincount(rows, weights=x, minlength=count)
+            parts.append(np.stack([np.bincount(rows, weights=x, minlength=texts) for x in (None, single > 0, base, np.log10(mixed))]))
+        sums = np.concatenate(parts, axis=1)
         return pa.table(
             {
                 "doc_id": chunk["doc_id"] if count else pa.array([], pa.int64()),
@@ -254,7 +273,7 @@ def interpolated_scores(docs: DataFrame, learned: Column) -> DataFrame:
     classes = (
         chunks.where("held")
         .groupBy("chunk")
-        .cogroup(replies.where("held").groupBy("chunk"))
+        .cogroup(replies.where("held").select("chunk", "bucket", "deleted").groupBy("chunk"))
         .applyInArrow(_statistics(n_tokens - n_held, n_types), "context long, pair long, single long, n long")
         .groupBy("context", "pair", "single")
         .agg(F.sum("n"))
@@ -263,7 +282,7 @@ def interpolated_scores(docs: DataFrame, learned: Column) -> DataFrame:
     weights = learn_weights(classes.to_numpy())
     return (
         chunks.groupBy("chunk")
-        .cogroup(replies.groupBy("chunk"))
+        .cogroup(replies.select("chunk", "bucket", "totals").groupBy("chunk"))
         .applyInArrow(_score(n_tokens, n_types, weights), SCORES)
         .withColumns({"train_tokens": F.lit(n_tokens).cast("long"), "train_types": F.lit(n_types).cast("long")})
     )

@@ -6,10 +6,12 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +59,36 @@ def test_language_model_is_a_distribution(spark):
     assert all(s < 0 for s in score.values()) and two["a"] < score[101]
 
 
+def test_counting_a_hash_range_takes_little_memory_besides_its_keys():
+    rng = np.random.default_rng(3)
+    asked = [np.unique(rng.integers(0, 1 << 40, 20_000, dtype=np.uint64) % np.uint64(300_007)) for _ in range(32)]
+    requests = pa.table(
+        {
+            "bucket": pa.array([0] * 32, pa.int32()),
+            "chunk": pa.array(range(32), pa.int32()),
+            "held": pa.array([k % 8 == 0 for k in range(32)]),
+            "keys": pa.array([interpolation.pack(np.diff(k, prepend=np.uint64(0))) for k in asked], pa.binary()),
+            "counts": pa.array([interpolation.pack(k % np.uint64(5)) for k in asked], pa.binary()),
+        }
+    )
+    tracemalloc.start()
+    found = interpolation.reply(requests)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    size = 8 * sum(map(len, asked))
+    assert peak < 5 * size
+    times = np.bincount(np.concatenate(asked).astype(np.int64))
+    own = np.bincount(np.concatenate(asked[::8]).astype(np.int64), minlength=len(times))
+    for k, (totals, deleted) in enumerate(zip(found["totals"].to_pylist(), found["deleted"].to_pylist())):
+        keys = asked[k].astype(np.int64)
+        assert (interpolation.unpack(totals) == times[keys] * (keys % 5)).all()
+        assert deleted is None if k % 8 else (interpolation.unpack(deleted) == (times - own)[keys] * (keys % 5)).all()
+    single = np.arange(len(times)) % 2 * (np.arange(len(times)) % 5)
+    assert sum(found["tokens"].to_pylist()) == (times * single).sum()
+    assert sum(found["held_tokens"].to_pylist()) == (own * single).sum()
+    assert sum(found["types"].to_pylist()) == np.count_nonzero(times * single)
+
+
 def test_weights_follow_held_out_counts():
     good_pairs = [(3, 40, 4, 900), (3, -9999, 4, 100)]
     weights = interpolation.learn_weights(np.array(good_pairs))
