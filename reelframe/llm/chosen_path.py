@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.llm.lines import keyed, row_key
+from reelframe.llm.url_filter import sifted
 from reelframe.llm.words import LETTERS, Words, combine, lists, mix, signed, slices, split_words
 from reelframe.runtime import materialize
 
@@ -282,8 +283,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, rec
     )
     members = materialize(reached.join(buckets.select("leaf", "members"), "leaf"), "buckets")
     alike = members.groupBy("content").agg(F.collect_list("leaf").alias("buckets"))
-    wanted = own.join(alike, "content").select("content", "row_key", "copies", "buckets")
-    texts = rows.select("row_key", "text").join(wanted.select("row_key", "content"), "row_key")
+    wanted = materialize(own.join(alike, "content").select("content", "row_key", "copies", "buckets"), "compared")
+    # Most texts are like no other: a filter of the wanted keys stops them before they are shuffled.
+    texts = sifted(rows.select("row_key", "text"), wanted, "row_key").where("maybe").drop("maybe")
+    texts = texts.join(wanted.select("row_key", "content"), "row_key")
     grams_of = texts.mapInArrow(_grams_again(size), "content long, grams binary").dropDuplicates(["content"])
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     placed = (

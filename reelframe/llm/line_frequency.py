@@ -114,7 +114,8 @@ def line_verdicts(
         return carriers.where(F.col("documents") > max_documents).select("host", "line_hash")
 
     # A line in too few texts is in too few classes: only the others need their documents' classes.
-    common = materialize(spread_join(lines, frequent(lines, "text_key"), ["host", "line_hash"]), "common-lines")
+    often = materialize(frequent(lines, "text_key"), "frequent-lines")  # its size is known then: few enough are broadcast
+    common = materialize(spread_join(lines, often, ["host", "line_hash"]), "common-lines")
     classes = near_duplicates(docs).select(F.col("row_key").alias("text_key"), "first_key").distinct()
     classed = common.select("host", "line_hash", "text_key").distinct().join(classes, "text_key")
     removed = (

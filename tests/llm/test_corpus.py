@@ -192,6 +192,13 @@ def test_url_rules_and_list(spark):
     assert url_filter.url_verdicts(pages, listed.limit(0)).where("verdict = 'block'").count() == 0
 
 
+def test_sifting_keeps_every_listed_key_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("IF(id = 7, NULL, id) AS key")
+    maybe = {r.key for r in url_filter.sifted(rows, rows.where("key % 50 = 0"), "key").where("maybe").collect()}
+    assert maybe >= set(range(0, 20_000, 50)) and None not in maybe
+    assert len(maybe) < 1000
+
+
 def test_page_texts(spark):
     frame = "<nav><a href=/>Home</a></nav><div class='ad top'>Buy</div><div>Shared notice</div>"
     html = {
