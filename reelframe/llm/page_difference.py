@@ -6,9 +6,11 @@ longest common subsequence of lines; what they share is frame and is deleted.
 A copy shares its text too and tells nothing about the frame, so the nearest
 pages that are no near duplicates of the page are its neighbours.
 
-Markup that names its purpose comes first. Menus, forms, adverts and the like
-are dropped even where two pages fill them differently, and text that a page
-marks as its article stays even if the neighbour is a copy.
+Markup says what is compared. Menus, forms, adverts and the like are dropped
+even where two pages fill them differently. A page that marks its article is
+compared by whole article elements: one that is shared line for line, such as a
+list of the latest news, is frame, while an article with text of its own stays
+whole. Pages without such marks are compared line by line.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ INLINE = frozenset(
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-LINES = "row_key long, page_id long, url string, host string, path string, article array<string>, open array<string>, open_hash array<long>"
+LINES = "row_key long, page_id long, url string, site string, path string, marked boolean, lines array<string>, line_hash array<long>, part array<int>"
 
 
 #: Frame that may hold the article by mistake, as when its end tag is missing or its name describes a part of it.
@@ -89,31 +91,33 @@ class PageLines(HTMLParser):
     """Reads a page into lines: those of its article, and those outside that no markup marks as frame.
 
     Elements without an end tag end where HTML says so. ``held`` has the lines of
-    articles inside frame that may hold one by mistake.
+    articles inside frame that may hold one by mistake. Each line comes with the number
+    of its article element; what an article holds belongs to it, a main element is only its own lines.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.article: list[str] = []
-        self.held: list[str] = []
-        self.open: list[str] = []
+        self.article: list[tuple[str, int]] = []
+        self.held: list[tuple[str, int]] = []
+        self.open: list[tuple[str, int]] = []
         self.text: list[str] = []
-        self.elements: list[tuple[str, tuple[int, bool, str]]] = []  # open ones, each with the state outside it
+        self.elements: list[tuple[str, tuple[int, bool, str, int]]] = []  # open ones, each with the state outside it
         self.articles = 0
         self.within = False  # whether the article lies inside frame that may hold it
         self.frame = ""  # name of the frame that the reader is in
+        self.part = self.parts = 0  # the article element that the reader is in, and how many there were
 
     def finish_line(self) -> None:
         line = " ".join("".join(self.text).split())
         if line:
-            (self.open if not self.articles else self.held if self.within else self.article).append(line)
+            (self.open if not self.articles else self.held if self.within else self.article).append((line, self.part))
         self.text = []
 
     def leave(self, at: int) -> None:
         """End the open element at a place, and all inside it."""
         if not self.frame:
             self.finish_line()
-        self.articles, self.within, self.frame = self.elements[at][1]
+        self.articles, self.within, self.frame, self.part = self.elements[at][1]
         del self.elements[at:]
 
     def end_unclosed(self, tag: str) -> None:
@@ -137,12 +141,14 @@ class PageLines(HTMLParser):
                 self.finish_line()
         if tag in EMPTY:
             return
-        self.elements.append((tag, (self.articles, self.within, self.frame)))
+        self.elements.append((tag, (self.articles, self.within, self.frame, self.part)))
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")) if attrs else ""
         name = frame_name(tag, named, self.articles > 0)
         if tag in ("article", "main") and not name and (not self.frame or (self.frame in MAY_HOLD and not self.articles)):
             self.within = self.within or bool(self.frame)
             self.articles, self.frame = self.articles + 1, ""
+            if all(outer != "article" for outer, _ in self.elements[:-1]):
+                self.part = self.parts = self.parts + 1
         elif name and (not self.frame or name not in MAY_HOLD):
             self.frame = name
 
@@ -166,24 +172,29 @@ class PageLines(HTMLParser):
 STARTS_ANEW = frozenset().union(*(tags for tags, _ in ENDED_BY.values()))
 
 
-def page_lines(html: str | None) -> tuple[list[str], list[str]]:
-    """Lines of a page's article, and its other lines that may or may not be frame."""
+def page_lines(html: str | None) -> tuple[list[str], list[str], list[int]]:
+    """Lines of a page's article, its other lines that may or may not be frame, and the article element of each of the first."""
     page = PageLines()
     page.feed(html or "")
     page.close()
     page.finish_line()
-    return page.article or page.held, page.open
+    article = page.article or page.held
+    return [line for line, _ in article], [line for line, _ in page.open], [part for _, part in article]
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's article, or all its open lines if it marks none; these are parts of their own."""
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
-            pages = [page_lines(html.as_py()) for html in part["html"]]
-            hashes = [[xxhash.xxh3_64_intdigest(line) - (1 << 63) for line in open_] for _, open_ in pages]
-            columns = [part[name] for name in ("row_key", "page_id", "url", "host", "path")]
-            columns += [pa.array([p[k] for p in pages], pa.list_(pa.string())) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(hashes, pa.list_(pa.int64()))], [f.split()[0] for f in LINES.split(", ")])
+            piece = batch.slice(at, 500)
+            pages = [page_lines(html.as_py()) for html in piece["html"]]
+            lines = [article or open_ for article, open_, _ in pages]
+            hashes = [[xxhash.xxh3_64_intdigest(line) - (1 << 63) for line in own] for own in lines]
+            parts = [part or range(len(open_)) for _, open_, part in pages]
+            columns = [piece[name] for name in ("row_key", "page_id", "url", "host", "path")]
+            columns += [pa.array([bool(article) for article, _, _ in pages]), pa.array(lines, pa.list_(pa.string()))]
+            columns += [pa.array(hashes, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in LINES.split(", ")])
 
 
 def common_lines(one: np.ndarray, other: np.ndarray) -> tuple[list[int], list[int]]:
@@ -227,9 +238,9 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _nearest_unlike(ordered: DataFrame, step: int) -> DataFrame:
     """For each page the nearest one of another class before it (step 1) or after it (-1): pos, other."""
-    pages = ordered.select((F.col("pos") * step).alias("at"), "host", "first_key")
-    following = pages.select((F.col("at") - 1).alias("at"), F.col("host").alias("next_host"), F.col("first_key").alias("next_key"))
-    ends = (F.col("host") != F.col("next_host")) | (F.col("first_key") != F.col("next_key"))
+    pages = ordered.select((F.col("pos") * step).alias("at"), "site", "marked", "first_key")
+    following = pages.select((F.col("at") - 1).alias("at"), *[F.col(c).alias(f"next_{c}") for c in ("site", "marked", "first_key")])
+    ends = (F.col("site") != F.col("next_site")) | (F.col("marked") != F.col("next_marked")) | (F.col("first_key") != F.col("next_first_key"))
     runs = pages.join(following, "at", "left").select("at", F.when(ends, F.col("at")).alias("end"))
     found = running_max_before(runs, "at", "end", "other", bucket_width=1 << 16).where("other IS NOT NULL")
     return found.select((F.col("at") * step).alias("pos"), (F.col("other") * step).alias("other"))
@@ -240,9 +251,11 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     Lines are joined by one line break; blanks inside a line become one space.
     ``pages`` has page_id, url and html; other columns are ignored, and each row
-    gives one row. A null html gives an empty text. A page without a URL, or whose
-    host has no other pages but near duplicates of it, has no neighbour and keeps
-    its lines outside frame markup; rows that repeat in full are one page.
+    gives one row. A null html gives an empty text. Pages that mark their article
+    are neighbours of each other, and so are those that do not. A page without a URL, or whose
+    host has no other such pages but near duplicates of it, has no neighbour and keeps
+    its lines outside frame markup, as does a page whose marked articles are all
+    shared; rows that repeat in full are one page.
     """
     rows = pages.select(
         row_key("page_id", "url", "html").alias("row_key"),
@@ -252,31 +265,29 @@ def main_texts(pages: DataFrame) -> DataFrame:
         url_path("url").alias("path"),
         "html",
     )
-    read = materialize(rows.mapInArrow(_read, LINES), "page-lines")
-    # Only where a page marks no article is its frame told by its neighbours.
-    unmarked = read.where((F.size("article") == 0) & (F.size("open") > 0) & (F.col("host") != ""))
-    different = unmarked.dropDuplicates(["row_key"])
-    texts = different.select(F.col("row_key").alias("doc_id"), F.array_join("open", "\n").alias("text"))
-    classes = near_duplicates(texts).select(F.col("doc_id").alias("row_key"), "first_key")
-    ordered = positions_within(
-        different.select("row_key", "host", "path", "url", F.col("open_hash").alias("lines")).join(classes, "row_key"),
-        [],
-        ["host", "path", "url", "row_key"],
-    )
-    others = ordered.select(F.col("pos").alias("other"), "host", F.col("lines").alias("other_lines"))
+    read = materialize(rows.mapInArrow(_read, LINES), "page-lines", compression="zstd")
+    placed = read.where((F.size("lines") > 0) & (F.col("site") != ""))
+    texts = placed.select(F.col("row_key").alias("doc_id"), F.array_join("lines", "\n").alias("text"))
+    classes = near_duplicates(texts).select(F.col("doc_id").alias("row_key"), "first_key").dropDuplicates(["row_key"])
+    different = placed.select("row_key", "site", "marked", "path", "url", "line_hash", "part").dropDuplicates(["row_key"])
+    ordered = positions_within(different.join(classes, "row_key"), [], ["site", "marked", "path", "url", "row_key"])
+    others = ordered.select(F.col("pos").alias("other"), "site", "marked", F.col("line_hash").alias("other_lines"))
     shared = (
-        ordered.select("pos", "host", "row_key", "lines")
+        ordered.select("pos", "site", "marked", "row_key", F.col("line_hash").alias("lines"))
         .join(_nearest_unlike(ordered, 1).unionAll(_nearest_unlike(ordered, -1)), "pos")
-        .join(others, ["other", "host"])
+        .join(others, ["other", "site", "marked"])
+        .where(F.arrays_overlap("lines", "other_lines"))
         .select("row_key", "lines", "other_lines")
         .mapInArrow(_align, "row_key long, shared array<int>")
         .groupBy("row_key")
         .agg(F.flatten(F.collect_list("shared")).alias("shared"))
     )
-    told = F.filter("open", lambda line, at: ~F.array_contains(F.coalesce("shared", F.array().cast("array<int>")), at))
-    marked = read.where((F.size("article") > 0) | (F.size("open") == 0) | (F.col("host") == ""))
-    own = F.when(F.size("article") > 0, F.col("article")).otherwise(F.col("open"))
-    columns = ["row_key", "page_id", "url"]
-    return marked.select(*columns, F.array_join(own, "\n").alias("text")).unionAll(
-        read.join(unmarked.select("row_key").distinct(), "row_key", "left_semi").join(shared, "row_key", "left").select(*columns, F.array_join(told, "\n").alias("text"))
+    # A part stays if it has a line that no neighbour shares.
+    own = F.array_distinct(F.filter("part", lambda part, at: ~F.array_contains("shared", at)))
+    told = ordered.join(shared, "row_key").select("row_key", "marked", "part", own.alias("own"))
+    framed = told.where((F.size(F.array_except("part", "own")) > 0) & ~(F.col("marked") & (F.size("own") == 0)))
+    framed = materialize(framed.select("row_key", "own"), "page-frames")
+    stays = lambda line, at: F.col("own").isNull() | F.array_contains("own", F.get("part", at))
+    return read.join(framed, "row_key", "left").select(
+        "row_key", "page_id", "url", F.array_join(F.filter("lines", stays), "\n").alias("text")
     )

@@ -238,6 +238,21 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert {r.page_id: r.text for r in found} == {k: notice(url) + lines for k, (url, lines) in enumerate(pages)}
 
 
+def test_marked_pages_are_compared_with_their_neighbours(spark):
+    """Teasers that a host repeats on its pages are frame, though they are marked as articles."""
+    text = {k: prose(700 + k, 60) for k in range(4)}
+    own = {k: "".join(f"<p>{line}</p>" for line in lines.split("\n")) for k, lines in text.items()}
+    latest = "<article><h2>Latest news</h2><p>Rain is on its way</p></article>"
+    moved = "<article><p>This page has moved</p></article>"  # all that the page has, though another page says so too
+    html = [f"<main><article>{own[0]}</article>{latest}</main>", f"<article>{own[1]}</article>{latest}"]
+    html += [f"<article><p>See also</p>{own[2]}</article>", f"<article><p>See also</p>{own[3]}<p>This page has moved</p></article>", moved]
+    rows = [(k, f"http://a.org/{k}", page) for k, page in enumerate(html)]
+    found = page_difference.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        0: text[0], 1: text[1], 2: f"See also\n{text[2]}", 3: f"See also\n{text[3]}\nThis page has moved", 4: "This page has moved"
+    }
+
+
 def test_common_lines_are_a_longest_subsequence():
     draw = random.Random(2)
     for _ in range(200):
