@@ -248,3 +248,17 @@ def test_delimited_recommendations_follow_their_catalog(spark, small):
 
     found = R.recommend_delimited(spark, small, k=5).toPandas()
     assert len(found) and found.groupby("sessionId")["rank"].apply(lambda r: sorted(r) == list(range(1, len(r) + 1))).all()
+
+
+def test_scoring_pairs_does_not_sort_ratings(spark, capsys):
+    """Its memory would follow the number of ratings."""
+    rows = [(u, m, float(1 + (u * m) % 5)) for u in range(12) for m in range(8)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double")
+    model = M.fit_als(ratings)
+    more = ratings.unionByName(spark.createDataFrame([(0, 99, 3.0), (0, 1, None)], ratings.schema))
+    scored = M.score_pairs(model, more)
+    scored.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    found = {(r.userId, r.movieId): r.prediction for r in scored.collect()}
+    expected = {(r.userId, r.movieId): r.prediction for r in model.transform(ratings).collect()}
+    assert math.isnan(found.pop((0, 99))) and found == expected
