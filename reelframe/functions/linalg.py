@@ -39,25 +39,37 @@ class BestScores:
     A session's bar is its lowest score that still counts. Only scores that reach it are
     looked at, so most of a matrix product is passed over in one comparison, and memory
     follows what is kept, not the number of movies.
+
+    A score is at most the product of both vectors' lengths. Movies with long vectors therefore
+    come first, and a session skips the rest of a block once these are too short to reach its
+    bar. The more movies there are, the higher the bars and the smaller the share that is scored.
     """
 
     def __init__(self, vectors: np.ndarray, keeps: np.ndarray):
         self.vectors, self.keeps = vectors, keeps
+        self.lengths = np.linalg.norm(vectors, axis=1) * (1 + 1e-9)  # a little more, for rounding
         self.bars = np.full(len(keeps), -np.inf)
         self.slots, self.movies, self.scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         self.width = FIRST_MOVIES
 
     def add(self, movies: np.ndarray, vectors: np.ndarray) -> None:
         """Score more movies against the block. NaN scores never reach a bar."""
+        lengths = np.linalg.norm(vectors, axis=1)
+        order = np.argsort(-lengths)
+        movies, vectors, lengths = movies[order], vectors[order], lengths[order]
         at = 0
         while at < len(movies):
+            within = np.flatnonzero(self.lengths * lengths[at] >= self.bars)
+            if not len(within):
+                break
             ids, columns = movies[at : at + self.width], vectors[at : at + self.width].T
             found = [(self.slots, self.movies, self.scores)]
-            for low in range(0, len(self.keeps), SESSIONS_AT_ONCE):
-                scores = self.vectors[low : low + SESSIONS_AT_ONCE] @ columns
-                near = np.flatnonzero(scores >= self.bars[low : low + SESSIONS_AT_ONCE, None])
+            for low in range(0, len(within), SESSIONS_AT_ONCE):
+                some = within[low : low + SESSIONS_AT_ONCE]
+                scores = self.vectors[some] @ columns
+                near = np.flatnonzero(scores >= self.bars[some, None])
                 if len(near):
-                    found.append((near // len(ids) + low, ids[near % len(ids)], scores.ravel()[near]))
+                    found.append((some[near // len(ids)], ids[near % len(ids)], scores.ravel()[near]))
             self.slots, self.movies, self.scores = (np.concatenate(parts) for parts in zip(*found))
             if len(self.slots) > 2 * self.keeps.sum():
                 self.settle()

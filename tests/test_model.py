@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelframe.functions.linalg import BestScores
 from reelframe.operators import factors as M
 
 CATALOG_SCHEMA = "movieId BIGINT, year INT, title STRING"
@@ -109,6 +110,39 @@ def test_sessions_leave_scoring_with_their_best_once(spark):
     assert {(r.sessionId, r.movieId) for r in got} == want
 
 
+def test_movies_too_short_to_be_among_the_best_are_not_scored():
+    # made-up vectors: 290 movies are long enough to be among a session's best 5, the others are far too short
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(20_300, 4))
+    vectors *= np.where(np.arange(20_300) % 70 == 0, 1, 1e-3)[:, None]
+    sessions = rng.normal(size=(6, 4))
+    columns = []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            columns.append(other.shape[1])
+            return np.asarray(self) @ np.asarray(other)
+
+    best = BestScores(sessions.view(Counted), np.full(6, 5))
+    for low in range(0, len(vectors), 5000):
+        best.add(np.arange(low, min(low + 5000, len(vectors))), vectors[low : low + 5000])
+    best.settle()
+    for k, x in enumerate(sessions):
+        assert list(best.movies[best.slots == k]) == list(np.argsort(-(vectors @ x))[:5])
+    assert sum(columns) < 5000
+
+
+def test_movie_blocks_are_even_and_start_with_the_longest_vectors(spark):
+    # made-up vectors: 400 of different lengths, then 400 of the same length, then 400 without any
+    rows = [(m, [float(max(0, 900 - m) if m < 400 else 100 if m < 800 else 0), 0.0]) for m in range(1200)]
+    movies = spark.createDataFrame(rows, "movieId BIGINT, features ARRAY<FLOAT>")
+    packed = {r.block: r.movie_ids for r in M.pack_blocks(movies, 12).collect()}
+    assert sorted(packed) == list(range(12))
+    assert sorted(m for ids in packed.values() for m in ids) == list(range(1200))
+    assert all(80 <= len(ids) <= 120 for ids in packed.values())
+    assert max(packed[0]) < 120 and min(packed[11]) >= 800
+
+
 def test_candidates_at_the_bar_only_for_raters(spark):
     # made-up ratings: movie 1 has 101 rows, movie 2 exactly 100, movie 3 has 60
     rows = [(u, 1, 4.0) for u in range(101)] + [(u, 2, 3.0) for u in range(100)] + [(u, 3, 2.0) for u in range(60)]
