raw_profile: columns of one type are counted by value together

Symptom: raw_profile spills to disk once a task sees several million rows.
Evidence: one aggregation counted the distinct values of all columns, so each value was held in a key as wide as the table, beside a sum for every column. On the tables repeated 100 times (1.2 GB, local[8], 7.2 GB heap) it spilled 970 MB to disk and 19579 MB of memory.
Fix: columns of one type are unpivoted and counted by name and value; rows, nulls, blank texts and distinct values all come from these counts.
Effect: at 1 GB of input CPU 671 -> 685 s, shuffle 1.43 -> 1.32 GB, spill 0.47 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 638 -> 609 MB; at 6 GB of input CPU 2829 -> 2566 s, shuffle 8.53 -> 8.32 GB, spill 5.25 -> 0.00 GB, read 6.30 -> 6.32 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 706 -> 667 s, shuffle 1.41 -> 1.31 GB, spill 0.46 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 638 -> 609 MB.

@@ -302,37 +302,43 @@ def late_form_rows(form_log: DataFrame) -> DataFrame:
     )
 
 
+def _value_counts(df: DataFrame, type_name: str) -> DataFrame:
+    """How many rows have each value in each column of one type: column_name, value, n."""
+    columns = [F.col(f"`{name}`") for name, kind in df.dtypes if kind == type_name]
+    values = df.unpivot([], columns, "column_name", "value")
+    return values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
 def raw_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls, blank texts and distinct values of every column of every table.
 
-    Each table is profiled by one aggregation over all its columns, then
-    turned into one row per column with ``stack``.
+    Columns of one type are counted by value together, so what a task holds for a
+    value is as narrow in a table of many columns as in one of few. All figures
+    come from these counts. Columns of an empty table are listed with zeros.
     """
     profiles = []
+    n, value = F.col("n"), F.col("value")
     for table_name, df in tables.items():
-        aggs, entries = [], []
-        for i, field in enumerate(df.schema.fields):
-            c = F.col(f"`{field.name}`")
-            is_text = field.dataType.typeName() == "string"
-            empties = F.count(F.when(strip_blanks(c) == "", 1)) if is_text else F.lit(0).cast("bigint")
-            aggs += [
-                F.count(F.when(c.isNull(), 1)).alias(f"n{i}"),
-                empties.alias(f"e{i}"),
-                F.count_distinct(c).alias(f"d{i}"),
-            ]
-            entries.append(f"'{field.name}', n{i}, e{i}, d{i}")
-        stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (column_name, nulls, empties, distinct_values)"
-        one = df.agg(F.count(F.lit(1)).alias("rows"), *aggs).select(
-            F.lit(table_name).alias("table_name"), "rows", F.expr(stacked)
-        )
-        profiles.append(
-            one.select("table_name", "column_name", "rows", "nulls",
-                       F.col("empties").cast("bigint").alias("empties"), "distinct_values")
-        )
-    result = profiles[0]
+        for type_name in dict(map(reversed, df.dtypes)):
+            counts = _value_counts(df, type_name)
+            is_text = counts.schema["value"].dataType.typeName() == "string"
+            blank = strip_blanks(value) == "" if is_text else F.lit(False)
+            profiles.append(
+                counts.groupBy(F.lit(table_name).alias("table_name"), "column_name").agg(
+                    F.sum(n).alias("rows"),
+                    F.sum(F.when(value.isNull(), n)).alias("nulls"),
+                    F.sum(F.when(blank, n)).alias("empties"),
+                    F.count(value).alias("distinct_values"),
+                )
+            )
+    found = profiles[0]
     for p in profiles[1:]:
-        result = result.unionByName(p)
-    return result
+        found = found.unionByName(p)
+    listed = found.sparkSession.createDataFrame(
+        [(table_name, name) for table_name, df in tables.items() for name in df.columns], "table_name STRING, column_name STRING"
+    )
+    figures = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "empties", "distinct_values")]
+    return listed.join(F.broadcast(found), ["table_name", "column_name"], "left").select("table_name", "column_name", *figures)
 
 
 def lenient_catalog_ids(catalog: DataFrame, id_col: str) -> DataFrame:

@@ -110,3 +110,26 @@ def test_bursts_end_after_more_than_thirty_minutes(spark):
     assert sizes("exactly") == [(2, 2)] and sizes("just over") == [(1, 1), (1, 1)]
     assert sizes("across hours") == [(6, 2)]
     assert sizes("twice an hour") == [(2, 2), (3, 2), (1, 1)]
+
+
+def test_profile_counts_odd_values_and_lists_columns_of_empty_tables(spark):
+    from reelframe.operators import stats as T
+
+    nan, schema = float("nan"), "`a.b` STRING, c STRING, x DOUBLE, n BIGINT, m BIGINT"
+    rows = [("", "k", nan, 1, 1), (" \t", None, nan, 1, 2), (None, None, 0.0, None, 3), ("k", "K", -0.0, 1, 4), ("k", "k", None, 1, 4)]
+    tables = {"full": spark.createDataFrame(rows, schema), "empty": spark.createDataFrame([], schema)}
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in T.raw_profile(tables).collect()}
+    assert got == {
+        ("full", "a.b"): (5, 1, 2, 3), ("full", "c"): (5, 2, 0, 2), ("full", "x"): (5, 1, 0, 2),
+        ("full", "n"): (5, 1, 0, 1), ("full", "m"): (5, 0, 0, 4),
+        **{("empty", c): (0, 0, 0, 0) for c in ("a.b", "c", "x", "n", "m")},
+    }
+
+
+def test_profile_holds_no_more_for_a_value_in_a_wide_table(spark):
+    from reelframe.operators import stats as T
+
+    wide = spark.createDataFrame([], ", ".join(f"c{i} STRING" for i in range(20)))
+    plan = T.raw_profile({"wide": wide})._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("keys=[")[1].split("]")[0] for line in plan.splitlines() if "HashAggregate(" in line]
+    assert keys and all(len(k.split(", ")) <= 2 for k in keys)
