dataset_changes: popularity is counted once per data set, and the updated copy is written once

Symptom: dataset_changes reads the ratings again and again for the same output.
Evidence: the cleansed catalog was worked out a second time, with its count of all ratings per movie, to restrict the ratings to it. The updated copy was stored, read twice and written again, and its rows were shuffled twice.
Fix: the cleansed catalog is stored once and serves both tables. The copy's rows and the changes are summed up in one shuffle, and each of its tables is written directly.
Effect: at 1 GB of input CPU 628 -> 460 s, shuffle 0.99 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.16 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 2641 -> 2103 s, shuffle 10.00 -> 4.25 GB, spill 1.44 -> 2.09 GB, read 17.56 -> 13.09 GB, longest task 66 -> 31 s, peak JVM execution memory of a task 1611 -> 881 MB; with hot keys, at 1 GB of input CPU 495 -> 434 s, shuffle 0.91 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.13 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -122,6 +122,6 @@ def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """Rows after copies were added and removed as ``row_changes`` lists them."""
-    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("change")).unionByName(changes)
+    counted = rows.withColumn("change", F.lit(1)).unionByName(changes)
     copies = counted.groupBy(*rows.columns).agg(F.sum("change").alias("copies")).where("copies > 0")
     return copies.withColumn("copies", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).drop("copies")

@@ -66,7 +66,7 @@ def dataset_changes(
         published.publish_dataset(spark, *cleansed("B", meta, part), f"{target}/{name}")
         rows[name] = published.reloaded_rows(*published.load_published(spark, f"{target}/{name}"))
     changes = materialize(B.row_changes(rows["old"], rows["new"]), "changes")
-    updated = materialize(B.with_changes(rows["old"], changes), "updated")
+    updated = B.with_changes(rows["old"], changes)  # not stored: each table below is made from its own rows only
     of = lambda table, schema: updated.where(F.col("table") == table).select(*[c.split()[0] for c in schema.split(", ")])
     published.publish_dataset(
         spark, of(published.CATALOG_NAME, published.CATALOG_SCHEMA), of(published.RATINGS_NAME, published.RATINGS_SCHEMA), f"{target}/updated"

@@ -55,3 +55,12 @@ def test_old_data_set_is_brought_up_to_date(spark, odd, tmp_path):
     changes = B.dataset_changes(spark, odd, out_dir=str(tmp_path))
     rows = lambda name: spark_rows(published.reloaded_rows(*published.load_published(spark, str(tmp_path / name))))
     assert changes.count() > 0 and rows("old") != rows("new") == rows("updated")
+
+
+def test_copies_are_added_and_removed_in_one_shuffle(spark):
+    old = spark.createDataFrame([(1, "a"), (1, "a"), (None, None), (2, None), (3, "c")], "id BIGINT, title STRING")
+    new = spark.createDataFrame([(1, "a"), (None, None), (None, None), (2, ""), (3, "c")], "id BIGINT, title STRING")
+    changes = spark.createDataFrame(O.row_changes(old, new).collect(), "id BIGINT, title STRING, change BIGINT")
+    updated = O.with_changes(old, changes)
+    assert updated._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert spark_rows(updated) == spark_rows(new)
